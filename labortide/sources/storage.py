@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -12,16 +13,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Every executor must be able to read what a job writes, so outputs, stream
     checkpoints and lineage cuts all live there. The setting is read from the
-    session; a missing setting is an error rather than a silent fallback to a
+    session (``SparkContext.setCheckpointDir`` counts too). Only a local-mode
+    session without the setting gets a fresh scratch folder of its own; on a
+    cluster a missing setting is an error rather than a silent fallback to a
     machine-local folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        value = sc.getCheckpointDir()
     return value.rstrip("/")
 
 
