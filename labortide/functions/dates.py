@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 def parse_date_lenient(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text; anything else (junk, impossible days) is null."""
     col = _col(c)
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def parse_date_strict(c: Column | str) -> Column:
