@@ -308,6 +308,17 @@ def sector_overlay(
     return overlays.sector_overlay(_sector(spark, tables_dir), _national(spark, tables_dir), selected)
 
 
+def sector_postings_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean new and total index of every kept sector series."""
+    return overlays.sector_postings_monthly(_sector(spark, tables_dir))
+
+
+def postings_pressure_lag_correlation(spark: SparkSession, tables_dir: str, max_lag: int = 6) -> DataFrame:
+    """Correlation of each sector series with release pressure 0..max_lag months earlier."""
+    monthly = overlays.sector_postings_monthly(_sector(spark, tables_dir))
+    return overlays.postings_pressure_lag_correlation(monthly, _pressure(spark, tables_dir), max_lag)
+
+
 # --- quality -----------------------------------------------------------------------
 
 # Columns that decide a whole row of a raw table, so distinct rows can be

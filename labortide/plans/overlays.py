@@ -90,3 +90,67 @@ def pressure_vs_wage_growth(
 
 def pressure_vs_wage_growth_by_area(growth_by_area: DataFrame, pressure: DataFrame) -> DataFrame:
     return pressure_vs_wage_growth(growth_by_area, pressure, ["AREA"])
+
+
+def sector_postings_monthly(sector: DataFrame) -> DataFrame:
+    """Monthly mean of each series' daily new and total index, with day counts.
+
+    One hash aggregate on (market, sector, month) with a partial step in every
+    task; a month of a series has at most one row per day, so the output is
+    bounded by the calendar per series.
+    """
+    return sector.groupBy(
+        "market", "display_name", month_start(F.col("date")).alias("month")
+    ).agg(
+        F.count("new_postings_index").alias("new_days"),
+        F.avg("new_postings_index").alias("mean_new_postings_index"),
+        F.count("total_postings_index").alias("total_days"),
+        F.avg("total_postings_index").alias("mean_total_postings_index"),
+    )
+
+
+LAG_CORRELATION_MIN_MONTHS = 3
+
+
+def postings_pressure_lag_correlation(
+    monthly: DataFrame, pressure: DataFrame, max_lag: int = 6
+) -> DataFrame:
+    """Pearson correlation of each series' monthly new-postings mean with the
+    release pressure of ``lag_months`` earlier, for lags 0..``max_lag``.
+
+    A positive correlation at lag k means months of many releases tend to be
+    followed k months later by months of high postings in that sector and
+    market. Only months present on both sides count; the correlation is null
+    with fewer than three months or when either side is constant.
+
+    The pressure side is the calendar times the lags (75 months by at most
+    ``max_lag + 1`` shifts), a size fixed by the study period, so it is
+    broadcast and the series side is never shuffled for the join; the
+    per-series correlation is an aggregate with a partial step per task.
+    """
+    lagged = pressure.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months"),
+        F.col("month").alias("pressure_month"),
+        F.col("weighted_pressure").cast("double").alias("pressure"),
+    ).select(
+        "lag_months", F.add_months("pressure_month", F.col("lag_months")).alias("month"), "pressure",
+    )
+    series = monthly.where(F.col("mean_new_postings_index").isNotNull()).select(
+        "market", "display_name", "month", F.col("mean_new_postings_index").alias("postings")
+    )
+    joined = series.join(F.broadcast(lagged), "month")
+    stats = joined.groupBy("market", "display_name", "lag_months").agg(
+        F.count(F.lit(1)).alias("n_months"),
+        F.try_divide(
+            F.covar_pop("postings", "pressure"), F.stddev_pop("postings") * F.stddev_pop("pressure")
+        ).alias("_corr"),
+        (F.min("postings") < F.max("postings")).alias("_x_varies"),
+        (F.min("pressure") < F.max("pressure")).alias("_y_varies"),
+    )
+    defined = (
+        (F.col("n_months") >= F.lit(LAG_CORRELATION_MIN_MONTHS)) & F.col("_x_varies") & F.col("_y_varies")
+    )
+    return stats.select(
+        "market", "display_name", F.col("lag_months").cast("long").alias("lag_months"), "n_months",
+        F.when(defined, F.col("_corr")).alias("correlation"),
+    )
