@@ -142,7 +142,8 @@ def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wages.wage_growth(_panel(spark, tables_dir))
+    base_panel = wages.wage_panel(_wages(spark, tables_dir), [config.BASE_YEAR])
+    return wages.wage_growth(_panel(spark, tables_dir), base_panel=base_panel)
 
 
 def _growth_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,7 @@ def baseline_join(
     base_period,
     cols: Sequence[str],
     prefix: str = "base_",
+    base_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the ``cols`` of every base-period row with the same keys.
 
@@ -78,8 +79,11 @@ def baseline_join(
     multiplies rows. Spark picks the strategy at run time: adaptive execution
     broadcasts the base side when its measured size is under the broadcast
     threshold and shuffles both sides on ``keys`` otherwise.
+
+    ``base_rows`` may supply the same rows read with a narrower scan (for
+    example only the base period's files); it defaults to ``df`` itself.
     """
-    base = df.where(F.col(period) == F.lit(base_period)).select(
+    base = (df if base_rows is None else base_rows).where(F.col(period) == F.lit(base_period)).select(
         *[F.col(k) for k in keys], *[F.col(c).alias(prefix + c) for c in cols]
     )
     return df.join(base, list(keys), "left")

@@ -120,6 +120,7 @@ def wage_growth_from(
     keys: Sequence[str],
     columns: Sequence[str],
     base_year: int = config.BASE_YEAR,
+    base_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Growth of A_MEDIAN and TOT_EMP of every row against its keys' base year.
 
@@ -127,15 +128,19 @@ def wage_growth_from(
     multiplies rows; none gives null growth). The join is on the group keys
     only, so it is an equi-join that adaptive execution turns into a
     broadcast when the measured base side is small and a shuffle join
-    otherwise.
+    otherwise. ``base_rows``, when given, are the same rows built from a scan
+    of the base year's workbook only, so the base side reads one file's
+    row groups instead of every year's.
     """
-    joined = baseline_join(rows, keys, "year", base_year, ["A_MEDIAN", "TOT_EMP"])
+    joined = baseline_join(rows, keys, "year", base_year, ["A_MEDIAN", "TOT_EMP"], base_rows=base_rows)
     return growth_columns(joined, GROWTH_PAIRS).select(*columns)
 
 
-def wage_growth(panel: DataFrame, base_year: int = config.BASE_YEAR) -> DataFrame:
+def wage_growth(
+    panel: DataFrame, base_year: int = config.BASE_YEAR, base_panel: DataFrame | None = None
+) -> DataFrame:
     """Median wage and employment growth of each panel row since the base year."""
-    return wage_growth_from(panel, ["OCC_CODE"], GROWTH_COLUMNS, base_year)
+    return wage_growth_from(panel, ["OCC_CODE"], GROWTH_COLUMNS, base_year, base_panel)
 
 
 def area_group_rows(wages: DataFrame, years: Sequence[int] = config.WAGE_YEARS) -> DataFrame:
@@ -157,14 +162,16 @@ def wage_growth_by_area(wages: DataFrame, base_year: int = config.BASE_YEAR) ->
         "year", "AREA", "AREA_TYPE", "OCC_CODE", "sector_label", "A_MEDIAN", "TOT_EMP",
         "wage_growth_pct", "emp_growth_pct",
     )
-    return wage_growth_from(area_group_rows(wages), ["AREA", "OCC_CODE"], cols, base_year)
+    return wage_growth_from(
+        area_group_rows(wages), ["AREA", "OCC_CODE"], cols, base_year, area_group_rows(wages, [base_year])
+    )
 
 
-def wage_growth_by_industry(wages: DataFrame, base_year: int = config.BASE_YEAR) -> DataFrame:
-    """National growth of the six groups within every industry."""
-    scoped = workbook_scan(wages).where(group_scope(cross_industry=False) & in_groups())
+def industry_group_rows(wages: DataFrame, years: Sequence[int] = config.WAGE_YEARS) -> DataFrame:
+    """National rows of the six major groups within every industry."""
+    scoped = workbook_scan(wages, years).where(group_scope(cross_industry=False) & in_groups())
     code = trim_text(F.col("OCC_CODE"))
-    rows = scoped.select(
+    return scoped.select(
         "year",
         trim_text(F.col("NAICS")).alias("NAICS"),
         trim_text(F.col("NAICS_TITLE")).alias("NAICS_TITLE"),
@@ -173,17 +180,24 @@ def wage_growth_by_industry(wages: DataFrame, base_year: int = config.BASE_YEAR)
         clean_numeric(F.col("A_MEDIAN")).alias("A_MEDIAN"),
         clean_numeric(F.col("TOT_EMP")).alias("TOT_EMP"),
     )
+
+
+def wage_growth_by_industry(wages: DataFrame, base_year: int = config.BASE_YEAR) -> DataFrame:
+    """National growth of the six groups within every industry."""
     cols = (
         "year", "NAICS", "NAICS_TITLE", "OCC_CODE", "sector_label", "A_MEDIAN", "TOT_EMP",
         "wage_growth_pct", "emp_growth_pct",
     )
-    return wage_growth_from(rows, ["NAICS", "OCC_CODE"], cols, base_year)
+    return wage_growth_from(
+        industry_group_rows(wages), ["NAICS", "OCC_CODE"], cols, base_year,
+        industry_group_rows(wages, [base_year]),
+    )
 
 
-def wage_growth_detailed_occupations(wages: DataFrame, base_year: int = config.BASE_YEAR) -> DataFrame:
-    """National cross-industry growth of every occupation code and level."""
-    scoped = workbook_scan(wages).where(group_scope(major_only=False))
-    rows = scoped.select(
+def detailed_occupation_rows(wages: DataFrame, years: Sequence[int] = config.WAGE_YEARS) -> DataFrame:
+    """National cross-industry rows of every occupation code and level."""
+    scoped = workbook_scan(wages, years).where(group_scope(major_only=False))
+    return scoped.select(
         "year",
         trim_text(F.col("OCC_CODE")).alias("OCC_CODE"),
         "OCC_TITLE",
@@ -191,11 +205,18 @@ def wage_growth_detailed_occupations(wages: DataFrame, base_year: int = config.B
         clean_numeric(F.col("A_MEDIAN")).alias("A_MEDIAN"),
         clean_numeric(F.col("TOT_EMP")).alias("TOT_EMP"),
     )
+
+
+def wage_growth_detailed_occupations(wages: DataFrame, base_year: int = config.BASE_YEAR) -> DataFrame:
+    """National cross-industry growth of every occupation code and level."""
     cols = (
         "year", "OCC_CODE", "OCC_TITLE", "O_GROUP", "A_MEDIAN", "TOT_EMP",
         "wage_growth_pct", "emp_growth_pct",
     )
-    return wage_growth_from(rows, ["OCC_CODE"], cols, base_year)
+    return wage_growth_from(
+        detailed_occupation_rows(wages), ["OCC_CODE"], cols, base_year,
+        detailed_occupation_rows(wages, [base_year]),
+    )
 
 
 def growth_leaders_by(growth: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -343,16 +364,21 @@ def wage_sentinel_counts(
 ) -> DataFrame:
     """Per year and measure: cells that are numbers, each sentinel, junk or null.
 
-    All counts come from one aggregate per year computed in a single pass;
-    the small per-year result is then turned into one row per measure.
+    Each cell is classified once, in a projection; the aggregate then only
+    compares the short labels. All counts come from one aggregate per year
+    with a partial step in every task, and the small per-year result is
+    turned into one row per measure.
     """
-    cats = {m: numeric_category(F.col(m), [s for s, _ in SENTINEL_NAMES]) for m in measures}
     labels = [("number", "n_number"), *SENTINEL_NAMES, ("junk", "n_junk"), ("null", "n_null")]
+    classified = wages.select(
+        workbook_year().alias("year"),
+        *[numeric_category(F.col(m), [s for s, _ in SENTINEL_NAMES]).alias(m) for m in measures],
+    )
     aggs = [F.count(F.lit(1)).alias("n_cells")]
-    for m, cat in cats.items():
+    for m in measures:
         for value, name in labels:
-            aggs.append(F.count_if(cat == F.lit(value)).alias(f"{m}__{name}"))
-    per_year = wages.groupBy(workbook_year().alias("year")).agg(*aggs)
+            aggs.append(F.count_if(F.col(m) == F.lit(value)).alias(f"{m}__{name}"))
+    per_year = classified.groupBy("year").agg(*aggs)
     stacked = F.explode(
         F.array(
             *[
