@@ -320,6 +320,21 @@ def postings_pressure_lag_correlation(spark: SparkSession, tables_dir: str, max_
     return overlays.postings_pressure_lag_correlation(monthly, _pressure(spark, tables_dir), max_lag)
 
 
+def sector_postings_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept sector series against the same day one year earlier."""
+    return postings.sector_postings_yoy(_sector(spark, tables_dir))
+
+
+def domain_pressure_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each simplified domain's percent of the month's weighted pressure."""
+    return pressure.domain_pressure_share(pressure.monthly_pressure_by_domain(_release_rows(spark, tables_dir)))
+
+
+def area_group_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas reporting each major group per year and area type."""
+    return wages.area_group_coverage(wages.area_group_rows(_wages(spark, tables_dir)))
+
+
 # --- quality -----------------------------------------------------------------------
 
 # Columns that decide a whole row of a raw table, so distinct rows can be

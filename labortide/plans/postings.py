@@ -154,3 +154,68 @@ def national_postings_summary(national: DataFrame) -> DataFrame:
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
     )
+
+
+YOY_TOLERANCE_DAYS = 31
+
+
+def sector_postings_yoy(sector: DataFrame, tolerance_days: int = YOY_TOLERANCE_DAYS) -> DataFrame:
+    """Each series' new-postings index against its value about a year earlier.
+
+    The comparison value is the series' latest dated new-postings value whose
+    date plus twelve months (``add_months``, so 29 February maps to
+    28 February) falls on or before the row's date, and no more than
+    ``tolerance_days`` before it. Postings dates are irregular, so an exact
+    same-day match would rarely exist.
+
+    An as-of lookup without a range join: the earlier values, shifted forward
+    twelve months, are unioned with the current rows and a running
+    ``last(..., ignorenulls)`` per series carries the latest shifted value to
+    each current row. A series holds at most one row per date, so each window
+    partition is bounded by the calendar, not by the data volume.
+    """
+    key = ["market", "display_name"]
+    shifted = sector.where(F.col("new_postings_index").isNotNull()).select(
+        *key,
+        F.add_months(F.col("date"), 12).alias("_t"),
+        F.lit(False).alias("_current"),
+        F.col("date").alias("_d"),
+        F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("double").alias("new_postings_index"),
+        F.struct(
+            F.add_months(F.col("date"), 12).alias("t"),
+            F.col("date").alias("prior_date"),
+            F.col("new_postings_index").alias("prior_new_postings_index"),
+        ).alias("_prior"),
+    )
+    current = sector.select(
+        *key,
+        F.col("date").alias("_t"),
+        F.lit(True).alias("_current"),
+        F.col("date").alias("_d"),
+        "date",
+        "new_postings_index",
+        F.lit(None).cast("struct<t:date,prior_date:date,prior_new_postings_index:double>").alias("_prior"),
+    )
+    w = (
+        Window.partitionBy(*key)
+        .orderBy("_t", "_current", "_d")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    carried = (
+        shifted.unionByName(current)
+        .withColumn("_last", F.last("_prior", ignorenulls=True).over(w))
+        .where(F.col("_current"))
+    )
+    in_reach = F.col("_last.t") >= F.date_sub(F.col("date"), tolerance_days)
+    prior_value = F.when(in_reach, F.col("_last.prior_new_postings_index"))
+    change = F.when(
+        prior_value != F.lit(0.0),
+        (F.col("new_postings_index") - prior_value) / prior_value * F.lit(100.0),
+    )
+    return carried.select(
+        "date", *key, "new_postings_index",
+        F.when(in_reach, F.col("_last.prior_date")).alias("prior_date"),
+        prior_value.alias("prior_new_postings_index"),
+        round_half_even(change, 2).alias("yoy_change_pct"),
+    )

@@ -148,3 +148,21 @@ def yearly_pressure(pressure: DataFrame) -> DataFrame:
         )
         .orderBy("year")
     )
+
+
+def domain_pressure_share(pressure_by_domain: DataFrame) -> DataFrame:
+    """Each domain's share of its month's weighted pressure, in percent.
+
+    The month total is a window sum over the month's domain rows, of which
+    there is one per simplified domain, so each window partition is a
+    handful of rows. A month without releases has a null share.
+    """
+    total = F.sum("weighted_pressure").over(Window.partitionBy("month"))
+    return pressure_by_domain.select(
+        "month", "domain_simplified", "weighted_pressure", total.cast("long").alias("month_pressure"),
+    ).withColumn(
+        "share_pct",
+        round_half_even(
+            F.try_divide(F.col("weighted_pressure") * F.lit(100.0), F.col("month_pressure")), 2
+        ),
+    )

@@ -395,3 +395,16 @@ def wage_sentinel_counts(
         "year", F.col("_m.measure").alias("measure"), "n_cells",
         *[F.col(f"_m.{n}").alias(n) for n in out_names],
     )
+
+
+def area_group_coverage(area_rows: DataFrame) -> DataFrame:
+    """Per year, area type and major group: areas reporting it, and with a median wage.
+
+    Shows where area-level growth rests on few areas. The distinct counts are
+    planned as a first aggregate on (group keys, area), pre-reduced in every
+    task, so a dominant area type is never counted in one place row by row.
+    """
+    return area_rows.groupBy("year", "AREA_TYPE", "OCC_CODE", "sector_label").agg(
+        F.count_distinct("AREA").alias("areas"),
+        F.count_distinct(F.when(F.col("A_MEDIAN").isNotNull(), F.col("AREA"))).alias("areas_with_median"),
+    )
