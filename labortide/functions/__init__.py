@@ -4,6 +4,7 @@ built-in functions, so it stays inside whole-stage code generation."""
 from labortide.functions.dates import month_start, month_spine_column, parse_date_lenient, parse_date_strict
 from labortide.functions.numbers import (
     clean_numeric,
+    compound_rate,
     format_percent,
     numeric_category,
     percent_change,
@@ -15,6 +16,7 @@ from labortide.functions.text import classify_first_match, keyword_flag, map_lab
 __all__ = [
     "classify_first_match",
     "clean_numeric",
+    "compound_rate",
     "format_percent",
     "keyword_flag",
     "map_labels",

@@ -61,3 +61,14 @@ def format_percent(c: Column | str, digits: int = 1) -> Column:
     """Signed percent label such as ``+17.0%`` or ``-6.7%``, rounded half to even."""
     rounded = round_half_even(_col(c), digits)
     return F.format_string(f"%+.{digits}f%%", rounded)
+
+
+def compound_rate(value: Column | str, base: Column | str, periods: Column | str) -> Column:
+    """Compound growth per period in percent: ((value / base) ** (1 / periods) - 1) * 100.
+
+    Null unless value, base and periods are all positive (a negative ratio has
+    no real root, and zero periods has no rate).
+    """
+    v, b, n = _col(value), _col(base), _col(periods).cast("double")
+    defined = (v > F.lit(0.0)) & (b > F.lit(0.0)) & (n > F.lit(0.0))
+    return F.when(defined, (F.pow(v / b, F.lit(1.0) / n) - F.lit(1.0)) * F.lit(100.0))

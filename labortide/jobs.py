@@ -335,6 +335,12 @@ def area_group_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wages.area_group_coverage(wages.area_group_rows(_wages(spark, tables_dir)))
 
 
+def wage_growth_annualized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel growth since the base year and its compound yearly rate."""
+    base_panel = wages.wage_panel(_wages(spark, tables_dir), [config.BASE_YEAR])
+    return wages.wage_growth_annualized(_panel(spark, tables_dir), base_panel=base_panel)
+
+
 # --- quality -----------------------------------------------------------------------
 
 # Columns that decide a whole row of a raw table, so distinct rows can be

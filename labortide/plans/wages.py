@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from labortide import config
 from labortide.functions import (
     clean_numeric,
+    compound_rate,
     format_percent,
     map_labels,
     numeric_category,
+    round_half_even,
     trim_text,
 )
 from labortide.operators.ranking import argmax_per_group
@@ -408,3 +410,31 @@ def area_group_coverage(area_rows: DataFrame) -> DataFrame:
         F.count_distinct("AREA").alias("areas"),
         F.count_distinct(F.when(F.col("A_MEDIAN").isNotNull(), F.col("AREA"))).alias("areas_with_median"),
     )
+
+
+ANNUALIZED_COLUMNS = (
+    "year", "OCC_CODE", "sector_label", "A_MEDIAN", "TOT_EMP", "wage_growth_pct", "emp_growth_pct",
+    "wage_cagr_pct", "emp_cagr_pct",
+)
+
+
+def wage_growth_annualized(
+    panel: DataFrame, base_year: int = config.BASE_YEAR, base_panel: DataFrame | None = None
+) -> DataFrame:
+    """Growth since the base year beside its compound yearly rate.
+
+    Rows and the base-year join are those of ``wage_growth``; the yearly rate
+    spreads the change over ``year - base_year`` years, so growth over
+    different spans can be compared. Null for the base year itself and when
+    either value is missing or not positive.
+    """
+    joined = baseline_join(
+        panel, ["OCC_CODE"], "year", base_year, ["A_MEDIAN", "TOT_EMP"], base_rows=base_panel
+    )
+    span = F.col("year") - F.lit(base_year)
+    return growth_columns(joined, GROWTH_PAIRS).withColumns(
+        {
+            "wage_cagr_pct": round_half_even(compound_rate("A_MEDIAN", "base_A_MEDIAN", span), 2),
+            "emp_cagr_pct": round_half_even(compound_rate("TOT_EMP", "base_TOT_EMP", span), 2),
+        }
+    ).select(*ANNUALIZED_COLUMNS)

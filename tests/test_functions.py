@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labortide.functions import (
     classify_first_match,
     clean_numeric,
+    compound_rate,
     format_percent,
     keyword_flag,
     map_labels,
@@ -99,6 +100,19 @@ def test_percent_change_guards_zero_and_null(spark):
     assert got[1:] == [None, None, None]
 
 
+def test_compound_rate(spark):
+    df = spark.createDataFrame(
+        [(121.0, 100.0, 2), (100.0, 100.0, 4), (50.0, 100.0, 1), (1.0, 0.0, 2), (-1.0, 1.0, 2),
+         (2.0, 1.0, 0), (None, 1.0, 1)],
+        "v double, b double, n long",
+    )
+    got = values_of(df, compound_rate("v", "b", "n"))
+    assert got[0] == pytest.approx(10.0)
+    assert got[1] == pytest.approx(0.0)
+    assert got[2] == pytest.approx(-50.0)
+    assert got[3:] == [None, None, None, None]
+
+
 def test_format_percent(spark):
     df = one_column(spark, [17.0, -6.66, 0.05, 0.0], "double")
     assert values_of(df, format_percent("v", 1)) == ["+17.0%", "-6.7%", "+0.0%", "+0.0%"]
