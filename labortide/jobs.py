@@ -58,6 +58,7 @@ def release_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_catalog_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog row with its parsed date, milestone flag, simplified domain and whether the timeline admits it."""
     return releases.release_catalog_flags(_catalog(spark, tables_dir))
 
 
@@ -71,14 +72,17 @@ def release_date_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_timeline_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: timeline rows, milestone releases and the earliest and latest publication date."""
     return releases.release_timeline_summary(_release_rows(spark, tables_dir))
 
 
 def release_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases and milestone releases per simplified domain of the timeline."""
     return releases.release_domain_counts(_release_rows(spark, tables_dir))
 
 
 def release_organization_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases, milestones and first and last date per developing organization; a shared release counts for each."""
     return releases.release_organization_counts(_release_rows(spark, tables_dir))
 
 
@@ -103,30 +107,37 @@ def monthly_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_pressure_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free monthly pressure series, with 3-month mean, per simplified domain."""
     return pressure.monthly_pressure_by_domain(_release_rows(spark, tables_dir))
 
 
 def monthly_pressure_by_accessibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free monthly pressure series, with 3-month mean, per model accessibility value."""
     return pressure.monthly_pressure_by_accessibility(_release_rows(spark, tables_dir))
 
 
 def monthly_pressure_by_organization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free monthly pressure series, with 3-month mean, per developing organization."""
     return pressure.monthly_pressure_by_organization(_release_rows(spark, tables_dir))
 
 
 def monthly_pressure_by_org_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free monthly pressure series, with 3-month mean, per organization category such as Industry or Academia."""
     return pressure.monthly_pressure_by_org_category(_release_rows(spark, tables_dir))
 
 
 def top_pressure_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten months with the highest weighted pressure, ranked; the earlier month wins a tie."""
     return pressure.top_pressure_months(_pressure(spark, tables_dir))
 
 
 def top_pressure_months_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each simplified domain's ten months with the highest weighted pressure, ranked."""
     return pressure.top_pressure_months_by_domain(monthly_pressure_by_domain(spark, tables_dir))
 
 
 def yearly_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar months, release counts and weighted pressure summed per calendar year."""
     return pressure.yearly_pressure(_pressure(spark, tables_dir))
 
 
@@ -153,10 +164,12 @@ def _growth_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wage_workbook_scan(
     spark: SparkSession, tables_dir: str, years: Sequence[int] = config.WAGE_YEARS
 ) -> DataFrame:
+    """All-text workbook rows of the chosen years, tagged with the year in the file name."""
     return wages.workbook_scan(_wages(spark, tables_dir), years)
 
 
 def wage_estimates_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed wage rows of every area, industry and occupation for 2020-2024: trimmed keys, measures as numbers."""
     return wages.wage_estimates_clean(_wages(spark, tables_dir))
 
 
@@ -171,70 +184,87 @@ def wage_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wage_panel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows and distinct occupation codes per year, years without rows included."""
     return wages.wage_panel_summary(_panel(spark, tables_dir))
 
 
 def wage_panel_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year and occupation pairs repeated in the panel; each repeat multiplies growth rows."""
     return wages.wage_panel_key_repeats(_panel(spark, tables_dir))
 
 
 def wage_growth_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median wage and employment growth since 2020 of the six major groups in every area."""
     return _growth_by_area(spark, tables_dir)
 
 
 def wage_growth_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National median wage and employment growth since 2020 of the six major groups within every industry."""
     return wages.wage_growth_by_industry(_wages(spark, tables_dir))
 
 
 def wage_growth_detailed_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National cross-industry growth since 2020 of every occupation code, not only the six groups."""
     return wages.wage_growth_detailed_occupations(_wages(spark, tables_dir))
 
 
 def growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group with the largest 2024 wage growth and the one with the largest 2024 employment growth."""
     return wages.growth_leaders(_growth(spark, tables_dir))
 
 
 def growth_leaders_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every year, the group leading in wage growth and the one leading in employment growth."""
     return wages.growth_leaders_by_year(_growth(spark, tables_dir))
 
 
 def growth_leaders_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every area, the group leading 2024 wage growth and the one leading 2024 employment growth."""
     return wages.growth_leaders_by_area(_growth_by_area(spark, tables_dir))
 
 
 def wage_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10th percentile, median and 90th percentile wage and their spread per group and year."""
     return wages.wage_range(_panel(spark, tables_dir))
 
 
 def wage_range_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wage range of the six major groups in every area and year."""
     return wages.wage_range_by_area(_wages(spark, tables_dir))
 
 
 def employment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employment and its growth since 2020 per group and year."""
     return wages.employment_trend(_growth(spark, tables_dir))
 
 
 def employment_trend_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employment and its growth since 2020 of the six major groups in every area and year."""
     return wages.employment_trend_by_area(_growth_by_area(spark, tables_dir))
 
 
 def occupation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact rows and distinct occupation codes per workbook year and area type, zero years included."""
     return wages.occupation_counts(_wages(spark, tables_dir))
 
 
 def approx_occupation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct occupation codes per workbook year and area type."""
     return wages.approx_occupation_counts(_wages(spark, tables_dir))
 
 
 def wage_sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workbook year and measure: cells that are numbers, each missing-value marker, junk or null."""
     return wages.wage_sentinel_counts(_wages(spark, tables_dir))
 
 
 def pressure_vs_wage_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's wage growth since 2020 beside the summed release pressure of its year."""
     return overlays.pressure_vs_wage_growth(_growth(spark, tables_dir), _pressure(spark, tables_dir))
 
 
 def pressure_vs_wage_growth_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every area, group and year: wage growth since 2020 beside the year's release pressure."""
     return overlays.pressure_vs_wage_growth_by_area(
         _growth_by_area(spark, tables_dir), _pressure(spark, tables_dir)
     )
@@ -264,48 +294,58 @@ def national_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def postings_pivot_all_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide daily new and total postings index for every market and delivered sector, without the allow-list."""
     return postings.postings_pivot_all_sectors(read_table(spark, tables_dir, "postings_by_sector"))
 
 
 def sector_titles_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Example job titles for each kept sector, by direct match or one alias hop."""
     return postings.sector_titles_resolved(read_table(spark, tables_dir, "sector_titles"))
 
 
 def rolling_postings_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing three-observation mean of each sector series' new postings index."""
     return postings.rolling_postings_index(_sector(spark, tables_dir))
 
 
 def postings_cell_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings cells delivered more than once: rows, disagreeing values and the value the pivot keeps."""
     return postings.postings_cell_conflicts(read_table(spark, tables_dir, "postings_by_sector"))
 
 
 def postings_date_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings rows with a null or invalid date from both postings tables."""
     return postings.postings_date_rejects(
         read_table(spark, tables_dir, "postings_by_sector"), read_table(spark, tables_dir, "postings_aggregate")
     )
 
 
 def sector_postings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: sector output rows, date range, sectors and markets."""
     return postings.sector_postings_summary(_sector(spark, tables_dir))
 
 
 def national_postings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: national output rows and date range."""
     return postings.national_postings_summary(_national(spark, tables_dir))
 
 
 def postings_pressure_overlay(
     spark: SparkSession, tables_dir: str, lo: dt.date | None = None, hi: dt.date | None = None
 ) -> DataFrame:
+    """Each dated national postings value within [lo, hi] beside its month's release pressure."""
     return overlays.postings_pressure_overlay(_national(spark, tables_dir), _pressure(spark, tables_dir), lo, hi)
 
 
 def sector_pressure_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sector row beside the release pressure of its month."""
     return overlays.sector_pressure_overlay(_sector(spark, tables_dir), _pressure(spark, tables_dir))
 
 
 def sector_overlay(
     spark: SparkSession, tables_dir: str, selected: Sequence[str] | None = None
 ) -> DataFrame:
+    """Chosen sectors' daily index beside the national new-postings index of the same date and market."""
     return overlays.sector_overlay(_sector(spark, tables_dir), _national(spark, tables_dir), selected)
 
 
@@ -321,7 +361,7 @@ def postings_pressure_lag_correlation(spark: SparkSession, tables_dir: str, max_
 
 
 def sector_postings_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept sector series against the same day one year earlier."""
+    """Kept sector series against their value about a year earlier, as a percent change."""
     return postings.sector_postings_yoy(_sector(spark, tables_dir))
 
 
@@ -350,12 +390,14 @@ ROW_DETERMINANTS = {"wage_estimates": ("AREA", "NAICS", "OCC_CODE", "OWN_CODE",
 
 
 def raw_null_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of null values in every column of every raw table."""
     return quality.union_all(
         [quality.null_shares(read_table(spark, tables_dir, t), t) for t in config.RAW_TABLES]
     )
 
 
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw table: rows, date range of its date column and sparse columns."""
     frames = []
     for t in config.RAW_TABLES:
         date_col = config.RAW_DATE_COLUMNS.get(t)
@@ -365,6 +407,7 @@ def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw table: rows, distinct rows and repeated rows, ignoring the delivery-order column."""
     return quality.union_all(
         [
             quality.distinct_rows(
@@ -388,6 +431,7 @@ def _outputs_in_memory(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
 
 
 def output_null_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of nulls in every column of each of the six outputs, with the sparse flag."""
     outs = _outputs_in_memory(spark, tables_dir)
     return quality.union_all(
         [quality.null_shares(df, name, config.SPARSE_THRESHOLD) for name, df in outs.items()]
