@@ -6,7 +6,6 @@ import os
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,47 +13,50 @@ from pyspark.sql import functions as F
 from labortide.llm.words import column, small_batches
 
 BATCH_BYTES = 1 << 20  # text given to the tokenizer at once
-PIECE_CHARS = 1 << 16  # longer texts are cut
+CACHED_BYTES = 32 << 20  # text of the pieces whose counts a task remembers
 # A single space between two visible characters: the space belongs to the word
 # behind it, so no token crosses the place before it.
-SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+SAFE_CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
-def safe_pieces(text: str, chars: int = PIECE_CHARS) -> Iterator[str]:
-    """Cut a long text at places no token crosses, about every ``chars`` characters.
+def safe_pieces(text: str) -> list[str]:
+    """Cut a text at every place no token crosses."""
+    first, *others = SAFE_CUT.split(text)
+    return [first, *[" " + x for x in others]]
 
-    A text without such a place stays whole.
+
+class TokenCounter:
+    """Token counts of texts, as sums over their pieces.
+
+    Pieces are mostly single words, so most of a corpus repeats. Each distinct
+    piece is encoded once, and only its number of tokens is kept.
     """
-    start = 0
-    while len(text) - start > chars:
-        cut = SAFE_CUT.search(text, start + chars)
-        if cut is None:
-            break
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
-
-
-def count_tokens(texts: list[str], tokenizer) -> np.ndarray:
-    """Tokens of each text, encoded in batches of about equal bytes."""
-    counts = np.zeros(len(texts), np.int64)
-    owners, pieces, size = [], [], 0
-
-    def encode() -> None:
-        encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        np.add.at(counts, owners, [len(e) for e in encoded])
-
-    for row, text in enumerate(texts):
-        for piece in safe_pieces(text):
-            owners.append(row)
-            pieces.append(piece)
-            size += len(piece.encode())
-            if size >= BATCH_BYTES:
-                encode()
-                owners, pieces, size = [], [], 0
-    if pieces:
-        encode()
-    return counts
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, int] = {}
+        self.size = 0
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces in batches of about equal bytes."""
+        batch, size = [], 0
+        for piece in [*pieces, None]:
+            if piece is None or size >= BATCH_BYTES:
+                encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+                self.known.update(zip(batch, map(len, encoded), strict=True))
+                self.size += size
+                batch, size = [], 0
+            if piece is not None:
+                batch.append(piece)
+                size += len(piece.encode())
+
+    def count(self, texts: list[str]) -> list[int]:
+        split = [safe_pieces(t) for t in texts]
+        if self.size > CACHED_BYTES:
+            self.known.clear()
+            self.size = 0
+        self.learn(sorted({p for pieces in split for p in pieces} - self.known.keys()))
+        return [sum(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -71,11 +73,11 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        counter = TokenCounter(Tokenizer.from_file(tokenizer_file))
         for batch in small_batches(batches):
-            counts = count_tokens(column(batch, "text").to_pylist(), tokenizer)
+            counts = counter.count(column(batch, "text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "doc_id"), column(batch, "n_bytes"), pa.array(counts)],
+                [column(batch, "doc_id"), column(batch, "n_bytes"), pa.array(counts, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],
             )
 
