@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,12 @@ class BenchmarkBlock:
                 owners[tuple(words[start : start + WINDOW])].update([] if item is None else [item])
         self.windows = list(owners)
         self.items = [sorted(x) for x in owners.values()]
+        self.codes = {w: np.int32(i).tobytes() for w, i in self.terms.items()}
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        get = self.terms.get
-        return np.fromiter((get(w, MISSING) for w in words), np.int32, len(words))
+        """Term number of each word, ``MISSING`` for words of no benchmark item."""
+        missing = repeat(np.int32(MISSING).tobytes())
+        return np.frombuffer(b"".join(map(self.codes.get, words, missing)), np.int32)
 
     def order_terms(self, counts: np.ndarray) -> None:
         """Fix for each window the places of its terms, rarest first."""

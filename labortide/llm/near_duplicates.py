@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labortide.llm.components import connected_components
-from labortide.llm.words import WordHashes, column, list_array, mixed, small_batches, text_bytes, window_hashes
+from labortide.llm.words import column, list_array, mixed, small_batches, text_bytes, window_hashes, word_hashes
 from labortide.sources.storage import shared_dir
 
 BANDS, BAND_ROWS = 24, 4  # at a similarity of 0.8, 3 pairs in a million share no band
@@ -34,9 +34,9 @@ CHUNK = 4096  # set members sampled at once
 FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: bytes, size: int) -> np.ndarray:
     """Sorted hashes of the distinct word runs of a lower-cased text."""
-    words = hashes.of(text.lower().split())
+    words = word_hashes(text.lower().split())
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
@@ -77,9 +77,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Set size, set identity, band keys and odd sketch of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_batches(batches):
-            sets = [shingle_set(t or b"", size, hashes) for t in text_bytes(batch, "text")]
+            sets = [shingle_set(t or b"", size) for t in text_bytes(batch, "text")]
             samples = np.array([min_samples(s) for s in sets])
             sums = np.array([[s.sum(dtype=np.uint64), mixed(s ^ FACTORS[0]).sum(dtype=np.uint64)] for s in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -105,10 +104,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     texts = ends.join(docs.select("doc_id", "text"), "doc_id").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_batches(batches):
             one, other = (
-                [shingle_set(t, size, hashes) for t in text_bytes(batch, name)] for name in ("one", "other")
+                [shingle_set(t, size) for t in text_bytes(batch, name)] for name in ("one", "other")
             )
             shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other, strict=True)]
             linked = [

@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labortide.llm.words import CACHED_WORDS, column, list_array, number_lists, small_batches
+from labortide.llm.words import column, list_array, number_lists, small_batches
 
 MARK = "▁"
+CACHED_WORDS = 400_000  # words whose ids a task remembers before it starts anew
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labortide.llm.words import WordHashes, column, list_array, number_lists, small_batches, text_bytes, window_hashes
+from labortide.llm.words import column, list_array, number_lists, small_batches, text_bytes, window_hashes, word_hashes
 
 WINDOW = 20  # words of the shortest duplicate span
 ANCHOR_WORDS = 8
@@ -43,8 +43,16 @@ def phrase_anchors(words: np.ndarray, window: int) -> np.ndarray:
     return low
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Positions where a value differs from the one before it."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else values.astype(int)
+
+
 def first_in_text(phrases: np.ndarray) -> np.ndarray:
     """Whether each phrase has no equal one before it in the same text."""
+    ordered = np.sort(phrases)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return np.ones(len(phrases), bool)
     first = np.zeros(len(phrases), bool)
     first[np.unique(phrases, return_index=True)[1]] = True
     return first
@@ -75,9 +83,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     texts = docs.select("doc_id", "text").where("doc_id is not null").repartition("doc_id")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_batches(batches):
-            found = [np.unique(phrase_anchors(hashes.of((t or b"").split()), window)) for t in text_bytes(batch, "text")]
+            found = [phrase_anchors(word_hashes((t or b"").split()), window) for t in text_bytes(batch, "text")]
+            found = [np.unique(x[run_starts(x)]) for x in found]
             owners = column(batch, "doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
             yield pa.RecordBatch.from_arrays([owners, pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "anchor"])
 
@@ -93,19 +101,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     )
     candidates = texts.join(lone, "doc_id", "left")
 
-    def parts(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
         """Words, phrases, first in text, and whether a phrase may stand elsewhere."""
         for text, alone in zip(text_bytes(batch, "text"), number_lists(batch, "lone"), strict=True):
             words = (text or b"").split()
-            numbers = hashes.of(words)
+            numbers = word_hashes(words)
             phrases = window_hashes(numbers, window)
-            shared = ~np.isin(phrase_anchors(numbers, window), alone.astype(np.int64).view(np.uint64))
+            anchors = phrase_anchors(numbers, window)
+            starts = run_starts(anchors)  # neighbouring phrases mostly share their anchor
+            shared = ~np.isin(anchors[starts], alone.astype(np.int64).view(np.uint64))
+            shared = np.repeat(shared, np.diff(np.append(starts, len(anchors))))
             yield words, phrases, first_in_text(phrases), shared
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_batches(batches):
-            at = [(p, np.flatnonzero(first & shared)) for _, p, first, shared in parts(batch, hashes)]
+            at = [(p, np.flatnonzero(first & shared)) for _, p, first, shared in parts(batch)]
             owners = column(batch, "doc_id").take(pa.array(np.repeat(np.arange(len(at)), [len(x) for _, x in at])))
             phrases = np.concatenate([p[x] for p, x in at]).view(np.int64)
             places = np.concatenate([x for _, x in at]).astype(np.int32)
@@ -120,11 +130,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_batches(batches):
             counts, removed, kept, spans = [], [], [], ([], [])
             known = column(batch, "doc_id").is_valid().to_pylist()
-            rows = zip(parts(batch, hashes), number_lists(batch, "new"), known, strict=True)
+            rows = zip(parts(batch), number_lists(batch, "new"), known, strict=True)
             for (words, _, first, shared), new, has_id in rows:
                 earlier = shared & has_id
                 earlier[new.astype(np.int64)] = False

@@ -1,8 +1,8 @@
 """Words and word hashes of texts inside Python tasks.
 
 Words are cut on UTF-8 bytes, where Python's own splitting gives exactly the
-ASCII white-space words, and hashed once per distinct word; everything after
-that is numpy arithmetic on whole texts.
+ASCII white-space words; everything after hashing them is numpy arithmetic on
+whole texts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-CACHED_WORDS = 400_000  # entries a task keeps before it starts its word cache anew
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -24,17 +23,9 @@ LETTER_WORD_BYTES = bytes(
 )
 
 
-class WordHashes(dict):
-    """64-bit hash of each word met so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hash of each word."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
 
 
 def letter_words(text: bytes) -> list[bytes]:
