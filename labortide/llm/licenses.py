@@ -7,6 +7,9 @@ the outer one counts; of two equal ranges the rule listed first wins.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +39,7 @@ apache-1.1 | apache | apache\\s+(?:software\\s+)?licen[sc]e,?\\s+(?:version|v\\.
 apache-1.0 | apache | apache\\s+(?:software\\s+)?licen[sc]e,?\\s+(?:version|v\\.?)?\\s*1\\.0\\b
 apache | apache | apache\\s+(?:software\\s+)?licen[sc]e
 apache | apache | licensed\\s+under\\s+(?:the\\s+)?apache\\b
-mit-0 | mit | mit\\s+no\\s+attribution(?:\\s+licen[sc]e)?
+mit-0 | attribution | mit\\s+no\\s+attribution(?:\\s+licen[sc]e)?
 mit | mit | (?:licensed\\s+under\\s+)?(?:the\\s+)?\\bmit(?:/x11)?\\s+licen[sc]e
 mit | permission | permission\\s+is\\s+hereby\\s+granted,\\s+free\\s+of\\s+charge,\\s+to\\s+any\\s+person\\s+obtaining
 isc | isc | \\bisc\\s+licen[sc]e
@@ -112,17 +115,23 @@ def signature_rules() -> list[tuple[str, str, str]]:
     return rules
 
 
+def gates(rules: list[tuple[str, str, str]]) -> list[str]:
+    """A few short strings, one of which every text that matches some rule holds."""
+    always = re.compile(r"licen(?:\[sc\]|s)e(?!\)\?)")
+    return list(dict.fromkeys("licen" if always.search(pattern) else keyword for _, keyword, pattern in rules))
+
+
 def lower_ascii(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.translate(text, upper, upper.lower())
 
 
 def spaced_words(text: Column) -> Column:
-    """Lower-cased words, each with a space on either side.
+    """The words of a text, each with a space on either side.
 
     Words are runs of ASCII letters and digits and non-ASCII characters.
     """
-    inner = F.trim(F.regexp_replace(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", "  "))
+    inner = F.trim(F.regexp_replace(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", "  "))
     return F.when(inner != "", F.concat(F.lit(" "), inner, F.lit(" "))).otherwise("")
 
 
@@ -203,14 +212,14 @@ def license_scan(docs: DataFrame) -> DataFrame:
     repeated rows, keys and further columns make no difference.
     """
     rules = signature_rules()
-    keywords = "|".join(dict.fromkeys(k for _, k, _ in rules))
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", lower_ascii(text).alias("lowered"), spaced_words(text).alias("spaced"))
+    rows = docs.select("doc_id", text.alias("text"), F.lower(text).alias("lower"), spaced_words(text).alias("spaced"))
+    gated = reduce(Column.__or__, [F.contains("lower", F.lit(g)) for g in gates(rules)])
     rows = rows.select(
         "doc_id",
         word_count(F.col("spaced")).alias("n_words"),
-        F.when(F.col("spaced").contains("license"), F.col("spaced")).alias("spaced"),
-        F.when(F.col("lowered").rlike(keywords), F.col("lowered")).alias("lowered"),
+        F.when(F.contains("lower", F.lit("license")), lower_ascii(F.col("spaced"))).alias("spaced"),
+        F.when(gated, lower_ascii(F.col("text"))).alias("lowered"),
     )
     none = F.array().cast("array<long>")
     rows = rows.select(

@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding with a public BPE vocabulary.
 
 A text is cut into marked words: each space becomes a mark, and a word is its
-leading marks and what follows up to the next mark. No piece of the vocabulary
-crosses that border, so words can be encoded one by one and each distinct word
-only once per task.
+leading marks and what follows up to the next mark, or up to punctuation that
+the vocabulary never joins to what stands before it. No piece crosses such a
+border, so words can be encoded one by one and each distinct word only once.
 
 The distinct words of a batch are sorted, which lays them out as a trie in
 depth-first order, and encoded by a forward pass that keeps its state for every
@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,17 @@ from pyspark.sql import functions as F
 from labortide.llm.words import column, list_array, number_lists, small_batches
 
 MARK = "▁"
-CACHED_WORDS = 400_000  # words whose ids a task remembers before it starts anew
-MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+CACHED_WORDS = 1_000_000  # words whose ids a task remembers before it starts anew
+
+
+def marked_word(pieces: list[str]) -> re.Pattern:
+    """Pattern of the units of text that no piece of the vocabulary crosses."""
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:])}
+    openers = {c for c in map(chr, range(128)) if not c.isalnum()}
+    while joined := {b for a, b in pairs if b in openers and a != MARK and a not in openers}:
+        openers -= joined
+    opening = "".join(map(re.escape, sorted(openers)))
+    return re.compile(f"{MARK}+[{opening}]*[^{MARK}{opening}]*|[{opening}]+[^{MARK}{opening}]*|[^{MARK}{opening}]+")
 
 
 class Pieces:
@@ -55,6 +66,8 @@ class Pieces:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.bytes.append(piece.replace(MARK, " ").encode())
         self.longest = max(map(len, self.ids))
+        self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
+        self.word = marked_word(list(self.ids))
         self.agrees: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # marked word: its ids as 4-byte integers
 
@@ -70,31 +83,29 @@ class Pieces:
 
     def neighbours(self, left: str, right: str) -> bool:
         """Whether two pieces stay apart when their joined text is merged."""
-        known = self.agrees.get((left, right))
-        if known is None:
-            if len(self.agrees) > 4 * CACHED_WORDS:
-                self.agrees.clear()
-            known = self.agrees[left, right] = self.merged(left + right) == [left, right]
+        if len(self.agrees) > CACHED_WORDS:
+            self.agrees.clear()
+        known = self.agrees[left, right] = self.merged(left + right) == [left, right]
         return known
 
     def segment_all(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Pieces of each word; ``words`` are sorted and distinct."""
         before, last = "", [""]  # last[i]: last piece of the first i characters
+        ids, agrees, longest = self.ids, self.agrees.get, self.longest
         for word in words:
-            shared = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                shared += 1
+            shared = len(commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - longest if end > longest else 0, end):
                     piece = word[start:end]
-                    if (piece in self.ids or len(piece) == 1) and (
-                        start == 0 or self.neighbours(last[start], piece)
-                    ):
-                        last.append(piece)
-                        break
+                    if piece not in ids and end - start > 1:
+                        continue
+                    if start:
+                        known = agrees((last[start], piece))
+                        if not (self.neighbours(last[start], piece) if known is None else known):
+                            continue
+                    last.append(piece)
+                    break
             parts, end = [], len(word)
             while end:
                 parts.append(last[end])
@@ -106,16 +117,16 @@ class Pieces:
         """Encode the words that are not known yet."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
+        codes = self.codes
         for word, parts in self.segment_all(sorted(words - self.words.keys())):
-            ids: list[int] = []
             for part in parts:
-                known = self.ids.get(part)
-                ids += [self.byte_ids[b] for b in part.encode()] if known is None else [known]
-            self.words[word] = np.array(ids, np.int32).tobytes()
+                if part not in codes:  # a character outside the vocabulary
+                    codes[part] = np.array([self.byte_ids[b] for b in part.encode()], np.int32).tobytes()
+            self.words[word] = b"".join([codes[part] for part in parts])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; a null or empty text has none."""
-        split = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn({w for words in split for w in words})
         return [np.frombuffer(b"".join(map(self.words.__getitem__, w)), np.int32) for w in split]
 
@@ -125,6 +136,12 @@ class Pieces:
         return raw.removeprefix(b" ").decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def loaded(model_file: str) -> Pieces:
+    """The encoder of this Python worker, which keeps its words between tasks."""
+    return Pieces(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``piece_ids`` (array of int) of every text.
 
@@ -134,7 +151,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = loaded(model_file)
         for batch in small_batches(batches):
             ids = list_array(pieces.encode(column(batch, "text").to_pylist()), pa.int32())
             yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), column(batch, "missing"), ids], ["doc_id", "missing", "piece_ids"])
@@ -153,7 +170,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = loaded(model_file)
         for batch in small_batches(batches):
             texts = pa.array([pieces.decode(ids) for ids in number_lists(batch, "piece_ids")], pa.string())
             yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), column(batch, "missing"), texts], ["doc_id", "missing", "text"])
@@ -169,7 +186,7 @@ def encoded_and_checked(docs: DataFrame, model_file: str) -> DataFrame:
     the ids gives the text back. All but ``doc_id`` are null for a null text."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = loaded(model_file)
         for batch in small_batches(batches):
             texts = column(batch, "text").to_pylist()
             ids = pieces.encode(texts)
