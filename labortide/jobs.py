@@ -10,6 +10,8 @@ outputs write it as a header CSV folder below the shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,18 @@ from labortide.functions import parse_date_lenient
 from labortide.plans import overlays, postings, pressure, quality, releases, wages
 from labortide.sources.csv import read_csv, write_csv
 from labortide.sources.schemas import MODEL_CATALOG, OUTPUT_SCHEMAS
-from labortide.sources.storage import slug, work_dir
+from labortide.sources.storage import work_dir
 from labortide.sources.tables import read_table
 
 
 def outputs_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Folder receiving the outputs computed from ``tables_dir``."""
-    return work_dir(spark, "outputs", slug(tables_dir))
+    """A new folder for outputs computed from ``tables_dir``.
+
+    Every call has its own, so a later run never replaces the files behind a
+    result already handed out, and two folders never share outputs.
+    """
+    digest = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return work_dir(spark, "outputs", digest, uuid.uuid4().hex)
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> DataFrame:
@@ -89,7 +96,7 @@ def release_organization_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def csv_output_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the timeline as header CSV and read it back with its schema."""
     df = releases.release_timeline(_catalog(spark, tables_dir), ordered=False)
-    path = work_dir(spark, "roundtrip", slug(tables_dir), "release_timeline")
+    path = f"{outputs_dir(spark, tables_dir)}/release_timeline"
     return publish(spark, df, path, OUTPUT_SCHEMAS["release_timeline"])
 
 
@@ -452,12 +459,10 @@ def report_on(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report on the outputs written from ``tables_dir``, writing any not there yet."""
+    """Write the six outputs afresh from ``tables_dir`` and report on them."""
     base = outputs_dir(spark, tables_dir)
     for name, df in _outputs_in_memory(spark, tables_dir).items():
-        path = f"{base}/{name}"
-        if not quality.path_is_complete(spark, path):
-            write_csv(df, path)
+        write_csv(df, f"{base}/{name}")
     return report_on(spark, base)
 
 

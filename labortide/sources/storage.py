@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -30,11 +29,6 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def slug(text: str) -> str:
-    """A folder-safe name for a path or label."""
-    return re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_") or "root"
-
-
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the shared directory, e.g. ``work_dir(spark, "outputs", slug)``."""
+    """A folder below the shared directory, e.g. ``work_dir(spark, "outputs", name)``."""
     return "/".join([shared_dir(spark), "labortide", *parts])

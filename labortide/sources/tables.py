@@ -12,25 +12,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema.
-
-    Columns are bound by name, so the declared schema also fixes their order
-    and types; Catalyst prunes unused columns and pushes filters into the scan.
-    """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+# Columns a raw table can't do without; any other one it lacks is read as null.
+REQUIRED = {
+    "wage_estimates": ("source_file", "AREA_TYPE", "NAICS_TITLE", "O_GROUP", "OCC_CODE"),
+    "model_catalog": ("model", "publication_date"),
+    "postings_by_sector": ("row_no", "date", "market", "display_name", "variable", "postings_index"),
+    "postings_aggregate": ("date", "market", "variable"),
+    "sector_titles": ("row_no", "sector", "job_titles"),
+}
 
 
-def read_trimmed_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table whose header names may carry stray white space,
-    renaming every column to its trimmed name."""
-    df = spark.read.parquet(path)
-    return df.toDF(*[c.strip() for c in df.columns])
-
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a raw table with its declared columns, in their order and types.
 
-def as_text(df: DataFrame, cols) -> DataFrame:
-    """Project ``cols`` as strings, adding absent ones as nulls."""
-    present = set(df.columns)
+    The file's own header decides: names are matched after trimming, whatever
+    their order. Raises ``ValueError`` if a required column is missing. Catalyst
+    still prunes unused columns and pushes filters into the scan.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    headers = {c.strip(): c for c in reversed(df.columns)}
+    if missing := [c for c in REQUIRED[name] if c not in headers]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     return df.select(
-        *[(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in cols]
+        *[
+            (df[f"`{headers[f.name]}`"] if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMAS[name].fields
+        ]
     )
