@@ -150,14 +150,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         both = pairs.join(one, "a").join(other, "b").select("a", "b", estimate.alias("estimate"))
         return both.where(F.col("estimate") >= percent / 100 - MARGIN)
 
-    firsts = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    to_first = members.join(firsts, "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    best = similar(to_first).groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
+    # Most buckets hold one class; only the others are kept for both comparisons.
+    firsts = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    meeting = members.join(firsts, "bucket").select("bucket", "id", "first").checkpoint()
+    to_first = meeting.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    best = similar(to_first).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).checkpoint()
     links = confirmed(best.select("a", "b"), docs, size, percent).checkpoint()
     roots = connected_components(links)
 
     # What the first comparison left apart within a bucket.
-    placed = members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root")).checkpoint()
+    placed = meeting.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
     mixed_buckets = (
         placed.groupBy("bucket")
         .agg(F.min_by("root", "id").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -173,9 +175,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         .distinct()
     )
-    more = confirmed(similar(rest).select("a", "b").join(best, ["a", "b"], "left_anti"), docs, size, percent).checkpoint()
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    rest = similar(rest).select("a", "b").join(best, ["a", "b"], "left_anti").checkpoint()
+    if not rest.isEmpty():
+        roots = connected_components(links.union(confirmed(rest, docs, size, percent)))
 
     groups = classes.join(roots, "id", "left").select(*same_set, F.coalesce("root", "id").alias("component_id"))
     return (
