@@ -8,9 +8,10 @@ agree. That estimate is precise for high similarities and sorts out candidates
 before texts are compared. What remains is confirmed on the full sets.
 
 Documents with equal sets are one class and take part once. Within a bucket
-every class is first compared with the bucket's first one only; classes that
-end up in other components are then compared with the rest of the bucket. Pairs
-inside one component are never formed, as they can't change it.
+every class is first compared with the bucket's hub only, the one that meets
+most others; classes that end up in other components are then compared with the
+rest of the bucket. Pairs inside one component are never formed, as they can't
+change it.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from labortide.sources.storage import shared_dir
 BANDS, BAND_ROWS = 24, 4  # at a similarity of 0.8, 3 pairs in a million share no band
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
-MARGIN = 0.25  # over four standard errors of the sketch's estimate
+MARGIN = 0.18  # four standard errors of the sketch's estimate
 CHUNK = 4096  # set members sampled at once
 FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -151,10 +152,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return both.where(F.col("estimate") >= percent / 100 - MARGIN)
 
     # Most buckets hold one class; only the others are kept for both comparisons.
-    firsts = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    meeting = members.join(firsts, "bucket").select("bucket", "id", "first").checkpoint()
-    to_first = meeting.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    best = similar(to_first).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).checkpoint()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    meeting = members.join(sizes, "bucket").checkpoint()
+    # The text that others were copied from meets more of them than they meet each other.
+    weights = meeting.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = meeting.join(weights, "id").groupBy("bucket").agg(F.max_by("id", "weight").alias("hub"))
+    to_hub = meeting.join(hubs, "bucket").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    best = similar(to_hub.distinct()).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).checkpoint()
     links = confirmed(best.select("a", "b"), docs, size, percent).checkpoint()
     roots = connected_components(links)
 
@@ -162,20 +166,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = meeting.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
     mixed_buckets = (
         placed.groupBy("bucket")
-        .agg(F.min_by("root", "id").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
         .where("low < high")
         .select("bucket", "main")
     )
-    apart = placed.join(mixed_buckets, "bucket")
-    others = apart.select("bucket", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    apart = placed.join(mixed_buckets, "bucket").join(sketches, "id")
+    others = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "sketch")])
+    alike = estimated_similarity(F.col("sketch"), F.col("other_sketch")) >= percent / 100 - MARGIN
     rest = (
         apart.where("root != main")
-        .join(others, "bucket")
-        .where("root != other_root")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .alias("one")
+        .join(others.alias("two"), (F.col("one.bucket") == F.col("two.bucket")) & (F.col("root") != F.col("other_root")) & alike)
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
         .distinct()
     )
-    rest = similar(rest).select("a", "b").join(best, ["a", "b"], "left_anti").checkpoint()
+    tried = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         roots = connected_components(links.union(confirmed(rest, docs, size, percent)))
 
