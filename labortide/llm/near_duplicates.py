@@ -2,10 +2,11 @@
 
 A document's set is its distinct runs of a few consecutive words. MinHash
 samples of the sets put similar documents into common buckets (bands). The
-samples are also folded into an odd sketch: a bitmap in which every sample
-flips one bit, so that two sketches differ in few bits exactly if most samples
-agree. That estimate is precise for high similarities and sorts out candidates
-before texts are compared. What remains is confirmed on the full sets.
+smallest hashes of each set, its bottom MinHash samples, are folded into an odd
+sketch: a bitmap in which every sample flips one bit, so that two sketches
+differ in few bits exactly if most samples agree. That estimate is precise for
+high similarities and sorts out candidates before texts are compared. What
+remains is confirmed on the full sets.
 
 Documents with equal sets are one class and take part once. Within a bucket
 every class is first compared with the bucket's hub only, the one that meets
@@ -29,8 +30,9 @@ from labortide.sources.storage import shared_dir
 
 BANDS, BAND_ROWS = 24, 4  # at a similarity of 0.8, 3 pairs in a million share no band
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 512
-MARGIN = 0.18  # four standard errors of the sketch's estimate
+SKETCH_SAMPLES = 512  # smaller sets are sampled whole
+SKETCH_BITS = 1024
+MARGIN = 0.12  # four standard errors of the estimate for larger sets
 CHUNK = 4096  # set members sampled at once
 FACTORS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -57,21 +59,33 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of the samples, as rows of 64-bit integers."""
-    bits = (mixed(samples ^ FACTORS) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    flips = np.zeros((len(samples), SKETCH_BITS), np.uint8)
-    np.add.at(flips, (np.arange(len(samples))[:, None], bits), 1)
-    return np.packbits(flips & 1, axis=1).view(np.int64)
+def odd_sketch(members: np.ndarray) -> np.ndarray:
+    """Parity bitmap of the smallest members of a sorted set, as 64-bit integers."""
+    bits = mixed(members[:SKETCH_SAMPLES] ^ FACTORS[1]) % np.uint64(SKETCH_BITS)
+    flips = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def estimated_similarity(one: Column, other: Column) -> Column:
-    """Jaccard similarity that the number of differing sketch bits suggests."""
-    differing = F.aggregate(
-        F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
-    )
-    same = F.greatest(1 - 2 * differing / F.lit(SKETCH_BITS), F.lit(1e-9))
-    return 1 + F.lit(SKETCH_BITS / (4 * SAMPLES)) * F.log(same)
+def differing_bits(one: Column, other: Column) -> Column:
+    """Number of bits in which two sketches differ."""
+    words = [F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i))) for i in range(SKETCH_BITS // 64)]
+    return sum(map(F.bit_count, words), F.lit(0))
+
+
+def most_bits(size: Column, other_size: Column, percent: int) -> Column:
+    """Most bits in which the sketches of two sets this similar may differ.
+
+    No more bits differ than samples do, so the limit is strict for sets that
+    are sampled whole. For larger ones it allows for the sampling error.
+    """
+    total, large = size + other_size, F.greatest(size, other_size)
+    sampled = F.least(size, F.lit(SKETCH_SAMPLES)) + F.least(other_size, F.lit(SKETCH_SAMPLES))
+    loose = percent / 100 - MARGIN
+    # Both samples are complete up to where the larger set's ends.
+    differing = sampled - 2 * loose / (1 + loose) * total * SKETCH_SAMPLES / large
+    # Two samples that hit one bit cancel out.
+    expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * differing / SKETCH_BITS))
+    return F.when(large <= SKETCH_SAMPLES, F.floor(total * (100 - percent) / (100 + percent))).otherwise(expected)
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -88,7 +102,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     *[pa.array(x) for x in np.ascontiguousarray(sums.T).view(np.int64)],
                     list_array(list(band_keys(samples)), pa.int64()),
-                    list_array(list(odd_sketches(samples)), pa.int64()),
+                    list_array([odd_sketch(s) for s in sets], pa.int64()),
                 ],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
             )
@@ -141,15 +155,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    sketches = classes.select("id", "sketch")
+    sketches = classes.select("id", F.col("n_shingles").alias("size"), "sketch")
     members = classes.select("id", F.explode("bands").alias("bucket"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sketches allow the similarity, with the estimate."""
-        one, other = (sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-        estimate = estimated_similarity(F.col("sketch_a"), F.col("sketch_b"))
-        both = pairs.join(one, "a").join(other, "b").select("a", "b", estimate.alias("estimate"))
-        return both.where(F.col("estimate") >= percent / 100 - MARGIN)
+        """Pairs whose sketches allow the similarity, with their differing bits."""
+        one, other = (sketches.toDF(x, f"size_{x}", f"sketch_{x}") for x in "ab")
+        both = pairs.join(one, "a").join(other, "b")
+        both = both.withColumn("bits", differing_bits(F.col("sketch_a"), F.col("sketch_b")))
+        return both.where(F.col("bits") <= most_bits(F.col("size_a"), F.col("size_b"), percent)).select("a", "b", "bits")
 
     # Most buckets hold one class; only the others are kept for both comparisons.
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -158,7 +172,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     weights = meeting.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = meeting.join(weights, "id").groupBy("bucket").agg(F.max_by("id", "weight").alias("hub"))
     to_hub = meeting.join(hubs, "bucket").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    best = similar(to_hub.distinct()).groupBy("b").agg(F.max_by("a", "estimate").alias("a")).checkpoint()
+    best = similar(to_hub.distinct()).groupBy("b").agg(F.min_by("a", "bits").alias("a")).checkpoint()
     links = confirmed(best.select("a", "b"), docs, size, percent).checkpoint()
     roots = connected_components(links)
 
@@ -171,8 +185,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("bucket", "main")
     )
     apart = placed.join(mixed_buckets, "bucket").join(sketches, "id")
-    others = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "sketch")])
-    alike = estimated_similarity(F.col("sketch"), F.col("other_sketch")) >= percent / 100 - MARGIN
+    others = apart.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "sketch")])
+    alike = differing_bits(F.col("sketch"), F.col("other_sketch")) <= most_bits(F.col("size"), F.col("other_size"), percent)
     rest = (
         apart.where("root != main")
         .alias("one")
