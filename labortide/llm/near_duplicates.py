@@ -10,8 +10,8 @@ remains is confirmed on the full sets.
 
 Documents with equal sets are one class and take part once. Within a bucket
 every class is first compared with the bucket's hub only, the one that meets
-most others, then with the hubs of other components. Classes that are still
-apart are compared with the rest of the bucket. Pairs inside one component are never formed, as they can't
+most others; classes that end up in other components are then compared with the
+rest of the bucket. Pairs inside one component are never formed, as they can't
 change it.
 """
 
@@ -159,11 +159,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = classes.select("id", F.explode("bands").alias("bucket"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sketches allow the similarity, with their differing bits."""
+        """Pairs whose sketches allow the similarity."""
         one, other = (sketches.toDF(x, f"size_{x}", f"sketch_{x}") for x in "ab")
         both = pairs.join(one, "a").join(other, "b")
-        both = both.withColumn("bits", differing_bits(F.col("sketch_a"), F.col("sketch_b")))
-        return both.where(F.col("bits") <= most_bits(F.col("size_a"), F.col("size_b"), percent)).select("a", "b", "bits")
+        bits = differing_bits(F.col("sketch_a"), F.col("sketch_b"))
+        return both.where(bits <= most_bits(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
     # Most buckets hold one class; only the others are kept for both comparisons.
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -172,18 +172,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     weights = meeting.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = meeting.join(weights, "id").groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
     to_hub = meeting.join(hubs, "bucket").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    allowed = similar(to_hub.distinct()).checkpoint()
-    best = allowed.groupBy("b").agg(F.min_by("a", "bits").alias("a")).select("a", "b")
-    links = confirmed(best, docs, size, percent).checkpoint()
-    roots = connected_components(links)
-
-    # Hubs of one group can have gathered different parts of it: each class is
-    # compared with the nearest hub of every other part that it has met.
-    hub_root, own_root = (roots.toDF(x, f"root_{x}") for x in "ab")
-    parts = allowed.join(hub_root, "a", "left").join(own_root, "b", "left").withColumn("part", F.coalesce("root_a", "a"))
-    parts = parts.where(F.col("part") != F.coalesce("root_b", "b"))
-    second = parts.groupBy("b", "part").agg(F.min_by("a", "bits").alias("a")).select("a", "b")
-    links = links.union(confirmed(second, docs, size, percent)).checkpoint()
+    # A class is compared with all hubs it met, so that it can join their groups.
+    tried = similar(to_hub.distinct()).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    links = confirmed(tried, docs, size, percent).checkpoint()
     roots = connected_components(links)
 
     # What the first comparison left apart within a bucket.
@@ -204,7 +195,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
         .distinct()
     )
-    tried = best.union(second).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = rest.join(tried, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         roots = connected_components(links.union(confirmed(rest, docs, size, percent)))
