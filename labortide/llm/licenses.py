@@ -83,6 +83,51 @@ postgresql | postgresql | \\bpostgresql\\s+licen[sc]e
 proprietary | all rights | \\ball\\s+rights\\s+reserved\\b
 """.replace("\\\\", "\\")
 
+# SPDX identifiers of each label in lower case, where they aren't the label itself.
+IDENTIFIERS = r"""
+bsd-4-clause | bsd-4-clause-(?:uc|shortened)
+bsd-3-clause | bsd-3-clause-[a-z0-9-]+
+bsd-2-clause | bsd-2-clause-[a-z0-9-]+
+bsd-zero-clause | 0bsd
+bsd | bsd-1-clause
+mpl-2.0 | mpl-2\.0-no-copyleft-exception
+mpl | mpl-1\.0
+cddl | cddl-1\.[01]
+eupl | eupl-1\.[012]
+artistic | artistic-1\.0(?:-perl|-cl8)?
+boost-1.0 | bsl-1\.0
+zlib | zlib-acknowledgement
+public-domain | cc-pddc|pddl-1\.0
+python-2.0 | python-2\.0\.1|psf-2\.0
+ofl-1.1 | ofl-1\.1-(?:no-)?rfn
+bsl-1.1 | busl-1\.1
+cecill | cecill-(?:[12]\.[01]|b|c)
+agpl | agpl-1\.0(?:-only|-or-later)?
+"""
+# What stands before an identifier: the tag and, in an expression, other identifiers.
+OTHERS = r"(?:[\w.+:-]{1,60}\){0,9}\s{1,3}(?:and|or|with)\s{1,3}\({0,9})?" * 9
+TAG = r"spdx-license-identifier:\s{0,9}\({0,9}" + OTHERS
+
+
+def identifier_rules(labels: list[str]) -> list[tuple[str, str, str]]:
+    """A rule per label for its identifiers after an SPDX tag."""
+    forms = {x: [x.replace(".", "\\.")] for x in labels}
+    for line in IDENTIFIERS.strip().splitlines():
+        label, form = line.split(" | ")
+        forms[label].append(form)
+    for name, versions in GNU_VERSIONS.items():
+        for version in versions.split():
+            number = (version if "." in version else f"{version}.0").replace(".", "\\.")
+            form = f"{name}-{number}(?:-(?:no-)?invariants)?"
+            forms[f"{name}-{version}"].append(f"{form}(?:-only|-with-[a-z0-9.-]+)?")
+            forms[f"{name}-{version}-or-later"].append(f"{form}(?:-or-later|\\+)")
+    for label in labels:
+        if re.fullmatch(r"cc-by.*\d", label):
+            forms[label].append(label.replace(".", "\\.") + "-[a-z]{2,3}")  # ported to a country's law
+    end = "(?![\\w+-]|\\.\\w)"
+    # The tag is only looked for where an identifier stands.
+    return [(x, "spdx", f"(?=(?:{'|'.join(f)})\\+?{end})(?<={TAG})(?:{'|'.join(f)})\\+?{end}") for x, f in forms.items()]
+
 
 def signature_rules() -> list[tuple[str, str, str]]:
     """All rules as (label, keyword, pattern), in order of priority.
@@ -110,9 +155,7 @@ def signature_rules() -> list[tuple[str, str, str]]:
     rules.append(("cc0-1.0", "cc0", "\\bcc0(?:[- ]1\\.0)?(?:\\s+universal)?"))
     rules.append(("creative-commons", "creative", "creative\\s+commons(?:\\s+licen[sc]e)?"))
     rules += [tuple(x.strip() for x in line.split(" | ")) for line in NOTICES.strip().splitlines()]
-    labels = dict.fromkeys(label for label, _, _ in rules)
-    rules += [(x, "spdx", f"spdx-license-identifier:\\s*{x.replace('.', '[.]')}(?![\\w.-])") for x in labels]
-    return rules
+    return rules + identifier_rules(list(dict.fromkeys(label for label, _, _ in rules)))
 
 
 def gates(rules: list[tuple[str, str, str]]) -> list[str]:
