@@ -7,13 +7,15 @@ language is fitted on similarities to a few landmark texts (the Nystroem
 approximation), and a text goes to the language with the highest score.
 
 The n-grams of a text are hashed into a fixed number of slots, so the kernel is
-an inner product of 0/1 rows and whole batches are scored by matrix products.
+an inner product of 0/1 rows and whole batches are scored by matrix products. A
+long text would fill nearly all slots, so it is scored in pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from labortide.llm.words import column, small_batches
 
 SLOTS = 1 << 13  # n-gram hashes
+PIECE_CHARS = 20_000  # of a text scored at once, at most
 LONGEST = 4  # characters of an n-gram
 SAMPLE_ROWS = 2000  # labelled texts a model is fitted on, at most, spread evenly over languages
 LANDMARKS = 200
@@ -53,6 +56,15 @@ def presence(texts: list[str]) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
 
 
+def text_pieces(text: str) -> Iterator[str]:
+    """Consecutive pieces of about equal length that hold a letter."""
+    count = max(1, -(-len(text) // PIECE_CHARS))
+    for i in range(count):
+        piece = text[len(text) * i // count : len(text) * (i + 1) // count]
+        if any(map(str.isalpha, piece)):
+            yield piece
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Landmark rows and the regression weights of each language."""
@@ -62,11 +74,20 @@ class LanguageModel:
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """Share of each language in a comparison of the regressions' values."""
+        """Share of each language in a comparison of the regressions' values.
+
+        Every text holds a letter; its shares are the mean of those of its pieces.
+        """
         # The kernel is linear in its rows, so both products can be taken as one.
-        values = presence(texts) @ (self.landmarks.T @ self.weights)
-        odds = np.exp(STEEPNESS * (values - values.max(1, keepdims=True)))
-        return odds / odds.sum(1, keepdims=True)
+        slots = self.landmarks.T @ self.weights
+        total = np.zeros((len(texts), len(self.languages)))
+        pieces = ((row, piece) for row, text in enumerate(texts) for piece in text_pieces(text))
+        for batch in batched(pieces, 200):
+            rows, parts = zip(*batch, strict=True)
+            values = presence(list(parts)) @ slots
+            odds = np.exp(STEEPNESS * (values - values.max(1, keepdims=True)))
+            np.add.at(total, list(rows), odds / odds.sum(1, keepdims=True))
+        return total / total.sum(1, keepdims=True)
 
 
 def fit(rows: np.ndarray, labels: list[str]) -> LanguageModel:
