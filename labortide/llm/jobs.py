@@ -16,12 +16,15 @@ from labortide.llm import (
     language,
     licenses,
     near_duplicates,
+    periodic_runs,
     pieces,
     quality,
+    ranked_search,
     repeated_lines,
     repeated_passages,
     secret_scan,
     token_counts,
+    word_ids,
 )
 from labortide.sources.tables import table_path
 
@@ -147,3 +150,44 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         # One clear notice is worth more than several that compete.
         F.when(F.size("labels") > 0, 1 / F.size("labels")).otherwise(0.0).cast("double").alias("score"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_word_ids(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Token ids of every text in a vocabulary of words, and the text they decode to."""
+    file = file or tokenizer_file("word_bpe_49k.json")
+    encoded = word_ids.encode_words(table(spark, tables_dir, "documents"), file)
+    return word_ids.with_decoded(encoded, file).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("piece_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def run_figures(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text, the one with most periods, and what is left without repeats."""
+
+    def more_periods(best: Column, run: Column) -> Column:
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = F.reduce("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), more_periods)
+    return (
+        periodic_runs.collapse_runs(docs)
+        .withColumn("top", top)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "top.start",
+            "top.length",
+            "top.period",
+            F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+            sha256(F.array_join(listed, "")).alias("runs_sha256"),
+            sha256(F.col("kept_text")).alias("collapsed_sha256"),
+        )
+    )
