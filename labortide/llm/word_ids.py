@@ -2,19 +2,16 @@
 
 Texts are cut into units that no token crosses: runs of letters, single digits
 and runs of punctuation. A corpus repeats them a lot, so the distinct ones are
-gathered into a table and each is encoded once. Their ids then go back to every
-place where the unit stands.
-
-Most places hold one of few frequent units. Their ids are handed to all tasks, a
-table of at most ``frequent`` rows. The other units leave a hole in the text's
-ids; holes are joined with the table of all units and filled by position.
+counted, and each of the frequent ones is encoded once. Their table is small
+enough for every task, which puts the ids at every place where a unit stands.
+A unit too rare for the table is encoded once by each task that meets it, which
+costs less than moving its places through the cluster.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labortide.llm.words import column, list_array, number_lists, small_batches
-from labortide.sources.storage import work_dir
 
 FREQUENT = 200_000  # units whose ids every task holds, about 10 MB
 ENCODED_TOGETHER = 10_000  # units given to the tokenizer at once
+REMEMBERED = 300_000  # rare units whose ids a task keeps before it starts anew
 
 # A token ends between these units: letters before anything ASCII, a digit, and
 # punctuation before a letter, digit or space. Apostrophes start a unit, as some
-# endings ('s, 'll) are tokens. What touches other characters stays whole, as does
-# the one Latin letter whose lower case ends with a mark.
+# endings ('s, 'll) are tokens. What touches other characters stays whole.
 UNITS = (
-    r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?![^\x00-\x7F])"
+    r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])"
     r"|[0-9](?![^\x00-\x7F])"
     r"|[\x00-\x08\x0E-\x1F!-&(-/:-@\[-`{-\x7F]++(?![^\x00-\x7F]|')"
     r"|[^\x20\x09-\x0D]+"
@@ -61,24 +57,44 @@ def units(text: Column, special: list[str]) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def unit_table(rows: DataFrame, tokenizer_file: str, code: type) -> DataFrame:
-    """Every distinct unit of ``rows``, how often it stands there, and its ids.
+class UnitEncoder:
+    """Ids of units, as the bytes of 4-byte integers."""
 
-    The table is written to the session's shared folder, so that each unit is
-    encoded once however often the table is used.
-    """
+    def __init__(self, tokenizer_file: str, known: dict[str, bytes]):
+        self.tokenizer = loaded(tokenizer_file)
+        self.known = known
+        self.rare: dict[str, bytes] = {}
+
+    def learn(self, new: list[str]) -> None:
+        """Encode units that are in neither table."""
+        for start in range(0, len(new), ENCODED_TOGETHER):
+            part = new[start : start + ENCODED_TOGETHER]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.rare.update((unit, np.array(x.ids, np.int32).tobytes()) for unit, x in zip(part, found, strict=True))
+
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Ids of each text, given as its units."""
+        met = {unit for held in texts for unit in held}
+        if len(self.rare) > REMEMBERED:
+            self.rare.clear()
+        self.learn(sorted(met - self.known.keys() - self.rare.keys()))
+        ids = {unit: self.known.get(unit) or self.rare.get(unit, b"") for unit in met}
+        return [np.frombuffer(b"".join(map(ids.__getitem__, held)), np.int32) for held in texts]
+
+
+def frequent_units(rows: DataFrame, tokenizer_file: str, count: int) -> dict[str, bytes]:
+    """The ``count`` units that stand most often in ``rows``, each encoded once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = loaded(tokenizer_file)
+        encoder = UnitEncoder(tokenizer_file, {})
         for batch in small_batches(batches, ENCODED_TOGETHER):
-            found = tokenizer.encode_batch_fast(column(batch, "unit").to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(x.ids, code).tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([column(batch, "unit"), column(batch, "n"), ids], ["unit", "n", "ids"])
+            ids = [x.tobytes() for x in encoder.encode([[unit] for unit in column(batch, "unit").to_pylist()])]
+            yield pa.RecordBatch.from_arrays([column(batch, "unit"), pa.array(ids, pa.binary())], ["unit", "ids"])
 
-    counted = rows.select(F.explode("units").alias("unit")).groupBy("unit").agg(F.count("*").alias("n"))
-    path = work_dir(rows.sparkSession, "units", uuid.uuid4().hex)
-    counted.mapInArrow(encode, "unit string, n long, ids binary").write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    counted = rows.select(F.explode("units").alias("unit")).groupBy("unit").count()
+    top = counted.orderBy(F.desc("count"), "unit").limit(count).select("unit").repartition("unit")
+    table = top.mapInArrow(encode, "unit string, ids binary").toArrow()
+    return dict(zip(*(c.to_pylist() for c in table.columns), strict=True))
 
 
 def encode_words(docs: DataFrame, tokenizer_file: str, frequent: int = FREQUENT) -> DataFrame:
@@ -89,75 +105,21 @@ def encode_words(docs: DataFrame, tokenizer_file: str, frequent: int = FREQUENT)
     punctuation. The ids equal those of the library without begin and end tokens,
     truncation and padding; a special token's string inside a text counts as that
     token. A null or empty text has no ids. Every row is encoded, repeated ones
-    and those without ``doc_id`` too; further columns are left out. ``frequent``
-    changes the time taken, not the result.
+    and those without ``doc_id`` too; further columns are left out. ``frequent``,
+    the size of the shared table, changes the time taken, not the result.
     """
-    spark = docs.sparkSession
-    tokenizer = loaded(tokenizer_file)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    code = np.uint16 if tokenizer.get_vocab_size() < 0xFFFF else np.uint32
-    hole = np.iinfo(code).max
-    text = F.coalesce("text", F.lit(""))
-    # A row is known by two hashes of its id and text, so equal rows share their holes.
-    rows = docs.select(
-        "doc_id",
-        F.xxhash64("doc_id", text).alias("a"),
-        F.xxhash64(F.lit(1), text, "doc_id").alias("b"),
-        units(text, special).alias("units"),
-    )
-    table = unit_table(rows, tokenizer_file, code)
-    top = table.orderBy(F.desc("n"), "unit").limit(frequent).select("unit", "ids").toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in top.columns), strict=True)))
-    hole_code = np.array([hole], code).tobytes()
+    special = [t.content for t in loaded(tokenizer_file).get_added_tokens_decoder().values()]
+    rows = docs.select("doc_id", units(F.coalesce("text", F.lit("")), special).alias("units"))
+    known = docs.sparkSession.sparkContext.broadcast(frequent_units(rows, tokenizer_file, frequent))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = known.value.get
-        for batch in small_batches(batches):
-            ids = [b"".join([get(u, hole_code) for u in held]) for held in column(batch, "units").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [column(batch, "doc_id"), column(batch, "a"), column(batch, "b"), pa.array(ids, pa.binary())],
-                ["doc_id", "a", "b", "ids"],
-            )
-
-    def find_holes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
-        for batch in small_batches(batches):
-            lists = column(batch, "units").to_pylist()
-            left = [[u for u in held if u not in table] for held in lists]
-            row = np.repeat(np.arange(len(left)), [len(x) for x in left])
-            place = np.concatenate([np.arange(len(x), dtype=np.int32) for x in left])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    column(batch, "a").take(pa.array(row)),
-                    column(batch, "b").take(pa.array(row)),
-                    pa.array(place, pa.int32()),
-                    pa.array([u for x in left for u in x], pa.string()),
-                ],
-                ["a", "b", "place", "unit"],
-            )
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = UnitEncoder(tokenizer_file, known.value)
         for batch in small_batches(batches):
-            out = []
-            for ids, fillings in zip(column(batch, "ids").to_pylist(), column(batch, "found").to_pylist(), strict=True):
-                if fillings:
-                    ends = np.flatnonzero(np.frombuffer(ids, code) == hole) * code().itemsize
-                    starts = [0, *(ends + code().itemsize)]
-                    kept = [ids[s:e] for s, e in zip(starts, [*ends, len(ids)], strict=True)]
-                    ids = kept[0] + b"".join(f + k for f, k in zip(fillings, kept[1:], strict=True))
-                out.append(np.frombuffer(ids, code).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), list_array(out, pa.int32())], ["doc_id", "piece_ids"])
+            ids = encoder.encode(column(batch, "units").to_pylist())
+            yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), list_array(ids, pa.int32())], ["doc_id", "piece_ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    holes = rows.select("a", "b", "units").mapInArrow(find_holes, "a long, b long, place int, unit string")
-    found = (
-        holes.join(table.select("unit", "ids"), "unit")
-        .groupBy("a", "b")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("found"))
-        .select("a", "b", F.col("found.ids").alias("found"))
-    )
-    encoded = rows.mapInArrow(encode, f"doc_id {id_type}, a long, b long, ids binary")
-    return encoded.join(found, ["a", "b"], "left").mapInArrow(fill, f"doc_id {id_type}, piece_ids array<int>")
+    return rows.mapInArrow(encode, f"doc_id {id_type}, piece_ids array<int>")
 
 
 def with_decoded(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
