@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ from labortide import config
 from labortide.functions import parse_date_lenient
 from labortide.plans import overlays, postings, pressure, quality, releases, wages
 from labortide.sources.csv import read_csv, write_csv
+from labortide.sources.raw_csv import delivered, read_delivery
 from labortide.sources.schemas import MODEL_CATALOG, OUTPUT_SCHEMAS
-from labortide.sources.storage import work_dir
+from labortide.sources.storage import exists, work_dir
 from labortide.sources.tables import read_table
+from labortide.sources.workbooks import read_workbooks
+
+WORKBOOKS = "wage_workbooks"  # folder of the yearly workbooks among the raw files
 
 
 def outputs_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -466,28 +470,55 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_on(spark, base)
 
 
-def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Recompute the six outputs into ``out_dir`` and report on them.
+def refresh_from(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write every output whose raw tables are in ``raw`` and report on all six.
 
     Each output is a header CSV folder replaced as a whole. Steps that build
     on an earlier output (monthly pressure on the timeline, growth on the
     panel) read it back from its folder, so a rerun after a stop recomputes
     everything from the raw tables and the written files alone.
     """
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in config.OUTPUT_TABLES}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        return publish(spark, df, paths[name], OUTPUT_SCHEMAS[name])
-
-    timeline = write("release_timeline", releases.release_timeline(_catalog(spark, tables_dir), ordered=False))
-    panel = write("wage_panel", _panel(spark, tables_dir))
-    write("sector_postings", _sector(spark, tables_dir))
-    write("national_postings", _national(spark, tables_dir))
-    write("monthly_pressure", pressure.gap_free_pressure(pressure.monthly_counts(timeline)))
-    write("wage_growth", wages.wage_growth(panel))
+        return publish(spark, df, f"{out_dir.rstrip('/')}/{name}", OUTPUT_SCHEMAS[name])
+
+    if "model_catalog" in raw:
+        timeline = write("release_timeline", releases.release_timeline(raw["model_catalog"], ordered=False))
+        write("monthly_pressure", pressure.gap_free_pressure(pressure.monthly_counts(timeline)))
+    if "wage_estimates" in raw:
+        write("wage_growth", wages.wage_growth(write("wage_panel", wages.wage_panel(raw["wage_estimates"]))))
+    if "postings_by_sector" in raw and "sector_titles" in raw:
+        write("sector_postings", postings.sector_postings(raw["postings_by_sector"], raw["sector_titles"]))
+    if "postings_aggregate" in raw:
+        write("national_postings", postings.national_postings(raw["postings_aggregate"]))
     return report_on(spark, out_dir)
 
 
+def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Recompute the six outputs into ``out_dir`` and report on them."""
+    return refresh_from(spark, {t: read_table(spark, tables_dir, t) for t in config.RAW_TABLES}, out_dir)
+
+
+def refresh_from_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFrame:
+    """Make the outputs from the files as downloaded: raw CSV files and yearly ``.xlsx`` workbooks.
+
+    A table whose files are absent is no error: the outputs that need it are
+    reported as missing, unless an earlier run left them in ``out_dir``.
+    """
+    raw = {t: read_delivery(spark, files_dir, t) for t in config.RAW_TABLES if delivered(spark, files_dir, t)}
+    workbooks = f"{files_dir.rstrip('/')}/{WORKBOOKS}"
+    if exists(spark, workbooks):
+        raw["wage_estimates"] = read_workbooks(spark, workbooks)
+    return refresh_from(spark, raw, out_dir)
+
+
+def sector_postings_from_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """The sector postings table from raw CSV files, whose order stands for that of delivery."""
+    return postings.sector_postings(
+        read_delivery(spark, files_dir, "postings_by_sector"), read_delivery(spark, files_dir, "sector_titles")
+    )
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute and write all six outputs, then return the quality report."""
     return refresh(spark, tables_dir, outputs_dir(spark, tables_dir))

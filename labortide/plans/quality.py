@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from labortide import config
 from labortide.functions import round_half_even
+from labortide.sources.storage import exists
 
 PROFILE_COLUMNS = ("table_name", "row_count", "min_date", "max_date", "sparse_columns")
 REPORT_COLUMNS = (
@@ -131,10 +132,7 @@ def path_is_complete(spark: SparkSession, path: str) -> bool:
     A folder left behind by a stopped job has no marker and counts as absent.
     Only file-system metadata is consulted; no data reaches the driver.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def quality_report(

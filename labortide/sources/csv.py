@@ -34,12 +34,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV folder with a declared schema, columns bound by name."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read a header CSV folder with a declared schema; another header is an error.
+
+    Without ``multi_line`` large files are divided among tasks, which needs texts
+    without line breaks.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("nullValue", _NULL_TOKEN)
         .option("dateFormat", "yyyy-MM-dd")

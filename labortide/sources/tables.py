@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from labortide.sources.schemas import RAW_SCHEMAS
 
@@ -22,20 +23,30 @@ REQUIRED = {
 }
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a raw table with its declared columns, in their order and types.
+def declared_columns(df: DataFrame, name: str) -> DataFrame:
+    """A raw table's declared columns in their order and types, matched by trimmed header.
 
-    The file's own header decides: names are matched after trimming, whatever
-    their order. Raises ``ValueError`` if a required column is missing. Catalyst
-    still prunes unused columns and pushes filters into the scan.
+    Raises ``ValueError`` if a required column is missing; any other is null. A
+    delivery order of another type, such as a place in a file, stays as it is.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
     headers = {c.strip(): c for c in reversed(df.columns)}
     if missing := [c for c in REQUIRED[name] if c not in headers]:
         raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
-    return df.select(
-        *[
-            (df[f"`{headers[f.name]}`"] if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in RAW_SCHEMAS[name].fields
-        ]
-    )
+
+    def declared(field: StructField) -> Column:
+        if field.name not in headers:
+            return F.lit(None).cast(field.dataType)
+        found = df[f"`{headers[field.name]}`"]
+        return found if isinstance(df.schema[headers[field.name]].dataType, StructType) else found.cast(field.dataType)
+
+    return df.select(*[declared(f).alias(f.name) for f in RAW_SCHEMAS[name].fields])
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a raw table with its declared columns, in their order and types.
+
+    The file's own header decides: names are matched after trimming, whatever
+    their order. Catalyst still prunes unused columns and pushes filters into
+    the scan.
+    """
+    return declared_columns(spark.read.parquet(table_path(tables_dir, name)), name)
