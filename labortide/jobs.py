@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from labortide import config
 from labortide.functions import parse_date_lenient
-from labortide.plans import overlays, postings, pressure, quality, releases, wages
+from labortide.plans import areas, effects, overlays, postings, pressure, quality, releases, wages
 from labortide.sources.csv import read_csv, write_csv
 from labortide.sources.raw_csv import delivered, read_delivery
 from labortide.sources.schemas import MODEL_CATALOG, OUTPUT_SCHEMAS
@@ -392,6 +392,43 @@ def wage_growth_annualized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wages.wage_growth_annualized(_panel(spark, tables_dir), base_panel=base_panel)
 
 
+# --- analyses over several tables --------------------------------------------------
+
+
+def pressure_effect_on_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sector group, how far new postings move with release pressure, apart from levels and a trend."""
+    return effects.pressure_effect_on_postings(_sector(spark, tables_dir), _pressure(spark, tables_dir))
+
+
+def pressure_surge_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' new postings in the three months before and after the ten strongest release months."""
+    surges = pressure.top_pressure_months(_pressure(spark, tables_dir))
+    return effects.pressure_surge_response(_sector(spark, tables_dir), surges)
+
+
+def postings_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' deepest fall in new postings from an earlier peak, and when it recovered."""
+    return effects.postings_drawdown(_sector(spark, tables_dir))
+
+
+def wage_change_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in mean pay per area and group: occupations paying more, or employment moving between them."""
+    return areas.wage_change_decomposition(_wages(spark, tables_dir))
+
+
+def employment_shift_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in employment per area and group: national growth, the group's own course, what is local."""
+    rows = wages.area_group_rows(_wages(spark, tables_dir), areas.SPAN)
+    return areas.employment_shift_share(rows)
+
+
+def labor_market_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hiring, wages, employment and release pressure for every area, group and year."""
+    return areas.labor_market_panel(
+        _sector(spark, tables_dir), _growth_by_area(spark, tables_dir), _pressure(spark, tables_dir)
+    )
+
+
 # --- quality -----------------------------------------------------------------------
 
 # Columns that decide a whole row of a raw table, so distinct rows can be
