@@ -34,7 +34,25 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "labortide", *parts])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, on whatever file system the path names."""
+def _file_system(spark: SparkSession, path: str):
+    """A path and the file system it names, which need not be the local one."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    found, files = _file_system(spark, path)
+    return bool(files.exists(found))
+
+
+def listed(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it isn't there."""
+    found, files = _file_system(spark, path)
+    return [x.getPath().getName() for x in files.listStatus(found)] if files.exists(found) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    found, files = _file_system(spark, path)
+    files.delete(found, True)

@@ -10,6 +10,7 @@ once. Both folders must be on storage every executor can reach.
 
 from labortide.streaming.jobs import (
     read_current_cells,
+    read_monthly_pressure,
     read_stream,
     start_monthly_pressure,
     start_national_postings,
@@ -20,6 +21,7 @@ from labortide.streaming.jobs import (
 
 __all__ = [
     "read_current_cells",
+    "read_monthly_pressure",
     "read_stream",
     "start_monthly_pressure",
     "start_national_postings",

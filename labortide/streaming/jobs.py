@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +11,10 @@ from labortide import config
 from labortide.functions import map_labels
 from labortide.plans import postings, pressure, releases, wages
 from labortide.plans.postings import CELL, PIVOT_COLUMNS, SECTOR_POSTINGS_COLUMNS
+from labortide.sources.schemas import MONTHLY_PRESSURE, SECTOR_POSTINGS
+from labortide.streaming.versions import BATCH_COLUMN, KeyedTable, Versions
 
-BATCH_COLUMN = "batch_id"
+FOLD_EVERY = 20  # batches of changes that readers of the sector table may have to merge
 
 
 def read_stream(
@@ -91,14 +91,17 @@ def start_monthly_pressure(
     small and each micro-batch hands all of it to ``foreachBatch``, which
     recomputes the calendar, scores and rolling means and replaces the output.
     A late row for an old month therefore updates that month and the rolling
-    means after it. Re-running a batch after a failure rewrites the same
-    table.
+    means after it. Each batch writes a table of its own below ``out_path``;
+    ``read_monthly_pressure`` returns the latest finished one.
     """
     counts = pressure.monthly_counts(releases.release_rows(catalog))
+    tables = Versions(out_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table = pressure.gap_free_pressure(batch)
-        table.write.mode("overwrite").parquet(out_path)
+        before = tables.finished(batch.sparkSession)[-1:]
+        tables.write(pressure.gap_free_pressure(batch), batch_id)
+        if before:
+            tables.drop_before(batch.sparkSession, before[0])
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -109,19 +112,26 @@ def start_monthly_pressure(
     return _trigger(writer, available_now, interval).start()
 
 
+def read_monthly_pressure(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest finished table of ``start_monthly_pressure``."""
+    tables = Versions(out_path)
+    return tables.read(spark, tables.finished(spark)[-1:], MONTHLY_PRESSURE).drop(BATCH_COLUMN)
+
+
 def start_sector_postings(
     postings_rows: DataFrame, titles: DataFrame, out_path: str, checkpoint: str,
-    available_now: bool = False, interval: str | None = None,
+    available_now: bool = False, interval: str | None = None, fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep the wide sector postings table current as postings rows arrive.
 
     Each cell's first non-null value by ``row_no`` is streaming aggregation
     state, so a later delivery never replaces an earlier value but fills a
     missing one, in whatever order rows arrive. In update mode a micro-batch
-    carries only the cells it changed; they are written as one folder per
-    batch below ``out_path`` (rewritten whole if the batch is retried), and
-    ``read_current_cells`` returns each cell's latest version. Titles are a
-    fixed lookup of one row per kept sector, broadcast into every batch.
+    carries only the cells it changed, which are upserted into the table below
+    ``out_path``; ``read_current_cells`` returns its rows. Every ``fold_every``
+    batches all changes are folded into one full table, so reading doesn't slow
+    down with the age of the stream. Titles are a fixed lookup of one row per kept
+    sector, broadcast into every batch.
     """
     dated = postings.dated_postings(postings_rows.where(F.col("display_name").isin(postings.kept_sectors())))
     aggs = []
@@ -131,13 +141,15 @@ def start_sector_postings(
     cells = dated.groupBy(*CELL).agg(*aggs)
     resolved = postings.sector_titles_resolved(titles).select("display_name", "job_titles")
 
+    table = KeyedTable(out_path, SECTOR_POSTINGS, CELL)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = (
             batch.join(F.broadcast(resolved), "display_name", "left")
             .withColumn("sector_group", map_labels(F.col("display_name"), config.SECTOR_GROUPS))
             .select(*SECTOR_POSTINGS_COLUMNS)
         )
-        changed.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        table.upsert(changed, batch_id, fold_every)
 
     writer = (
         cells.writeStream.outputMode("update")
@@ -148,24 +160,7 @@ def start_sector_postings(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_current_cells(
-    spark: SparkSession, out_path: str, keys=CELL, columns=SECTOR_POSTINGS_COLUMNS,
-    value_columns: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The current table of an upserting stream: each key's latest version.
-
-    One aggregate on the keys picks the row of the highest batch, with a
-    partial step before the shuffle. Cells whose values are all still null
-    are left out, as in the batch table.
-    """
-    values = list(value_columns or PIVOT_COLUMNS.values())
-    versions = spark.read.parquet(out_path)
-    rest = [c for c in columns if c not in keys]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    current = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
-    any_value = F.lit(False)
-    for v in values:
-        any_value = any_value | F.col(v).isNotNull()
-    return current.where(any_value).select(*columns)
+def read_current_cells(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current table of ``start_sector_postings``, without cells whose values are all still null."""
+    cells = KeyedTable(out_path, SECTOR_POSTINGS, CELL).current(spark)
+    return cells.where(F.coalesce(*PIVOT_COLUMNS.values()).isNotNull())
