@@ -58,7 +58,7 @@ def units(text: Column, special: list[str]) -> Column:
 
 
 class UnitEncoder:
-    """Ids of units, as the bytes of 4-byte integers."""
+    """Ids of units, each distinct one looked up or encoded once a batch."""
 
     def __init__(self, tokenizer_file: str, known: dict[str, bytes]):
         self.tokenizer = loaded(tokenizer_file)
@@ -72,14 +72,37 @@ class UnitEncoder:
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.rare.update((unit, np.array(x.ids, np.int32).tobytes()) for unit, x in zip(part, found, strict=True))
 
-    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Ids of each text, given as its units."""
-        met = {unit for held in texts for unit in held}
+    def distinct_ids(self, units: list[str]) -> list[bytes]:
+        """Ids of distinct units, as the bytes of 4-byte integers."""
         if len(self.rare) > REMEMBERED:
             self.rare.clear()
-        self.learn(sorted(met - self.known.keys() - self.rare.keys()))
-        ids = {unit: self.known.get(unit) or self.rare.get(unit, b"") for unit in met}
-        return [np.frombuffer(b"".join(map(ids.__getitem__, held)), np.int32) for held in texts]
+        self.learn([unit for unit in units if unit not in self.known and unit not in self.rare])
+        return [self.known.get(unit) or self.rare.get(unit, b"") for unit in units]
+
+    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+        """Ids of each text, given as its units."""
+        places = texts.flatten().dictionary_encode()
+        ids = self.distinct_ids(places.dictionary.to_pylist())
+        sizes = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
+        starts = np.cumsum(sizes) - sizes
+        at = places.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        taken = np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])
+        offsets = texts.offsets.to_numpy()
+        return pa.ListArray.from_arrays(
+            pa.array(ends[offsets - offsets[0]], pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)[taken])
+        )
+
+
+def counted_units(rows: DataFrame) -> DataFrame:
+    """``unit`` and ``n``, how often it stands in ``rows``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.value_counts(column(batch, "units").flatten())
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["unit", "n"])
+
+    return rows.select("units").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
 
 
 def frequent_units(rows: DataFrame, tokenizer_file: str, count: int) -> dict[str, bytes]:
@@ -88,11 +111,10 @@ def frequent_units(rows: DataFrame, tokenizer_file: str, count: int) -> dict[str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = UnitEncoder(tokenizer_file, {})
         for batch in small_batches(batches, ENCODED_TOGETHER):
-            ids = [x.tobytes() for x in encoder.encode([[unit] for unit in column(batch, "unit").to_pylist()])]
+            ids = encoder.distinct_ids(column(batch, "unit").to_pylist())
             yield pa.RecordBatch.from_arrays([column(batch, "unit"), pa.array(ids, pa.binary())], ["unit", "ids"])
 
-    counted = rows.select(F.explode("units").alias("unit")).groupBy("unit").count()
-    top = counted.orderBy(F.desc("count"), "unit").limit(count).select("unit").repartition("unit")
+    top = counted_units(rows).orderBy(F.desc("n"), "unit").limit(count).select("unit").repartition("unit")
     table = top.mapInArrow(encode, "unit string, ids binary").toArrow()
     return dict(zip(*(c.to_pylist() for c in table.columns), strict=True))
 
@@ -115,8 +137,8 @@ def encode_words(docs: DataFrame, tokenizer_file: str, frequent: int = FREQUENT)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = UnitEncoder(tokenizer_file, known.value)
         for batch in small_batches(batches):
-            ids = encoder.encode(column(batch, "units").to_pylist())
-            yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), list_array(ids, pa.int32())], ["doc_id", "piece_ids"])
+            ids = encoder.encode(column(batch, "units"))
+            yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), ids], ["doc_id", "piece_ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"doc_id {id_type}, piece_ids array<int>")
