@@ -20,7 +20,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from labortide import config
 from labortide.functions import parse_date_lenient
-from labortide.plans import areas, effects, overlays, postings, pressure, quality, releases, wages
+from labortide.plans import (
+    areas,
+    changes,
+    courses,
+    effects,
+    job_titles,
+    overlays,
+    postings,
+    pressure,
+    quality,
+    releases,
+    wages,
+)
 from labortide.sources.csv import read_csv, write_csv
 from labortide.sources.raw_csv import delivered, read_delivery
 from labortide.sources.schemas import MODEL_CATALOG, OUTPUT_SCHEMAS
@@ -429,6 +441,32 @@ def labor_market_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def postings_level_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which each sector's hiring moved to a new level, and how much that shift explains."""
+    return courses.postings_level_shift(_sector(spark, tables_dir))
+
+
+def postings_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New postings of each series for the coming year, and the same forecast a year earlier beside what came."""
+    return courses.postings_forecast(_sector(spark, tables_dir))
+
+
+def knowledge_work_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hiring in knowledge work against all other sectors, month by month, beside release pressure."""
+    pivot = postings.postings_pivot_all_sectors(read_table(spark, tables_dir, "postings_by_sector"))
+    return courses.knowledge_work_gap(pivot, _pressure(spark, tables_dir))
+
+
+def job_title_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sector's example jobs pay, by the occupation with the most similar name."""
+    return job_titles.job_title_wages(read_table(spark, tables_dir, "sector_titles"), _wages(spark, tables_dir))
+
+
+def wage_growth_by_area_annualized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth since 2020 in every area beside the compound yearly rates."""
+    return wages.wage_growth_by_area_annualized(_wages(spark, tables_dir))
+
+
 # --- quality -----------------------------------------------------------------------
 
 # Columns that decide a whole row of a raw table, so distinct rows can be
@@ -536,6 +574,27 @@ def refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     return refresh_from(spark, {t: read_table(spark, tables_dir, t) for t in config.RAW_TABLES}, out_dir)
 
 
+def refresh_changes(spark: SparkSession, earlier_dir: str, later_dir: str, changes_dir: str) -> DataFrame:
+    """How many rows of each output a later refresh added, removed or left as they were.
+
+    Both folders hold the outputs of a refresh and stay as they are. The rows that
+    differ are written to ``changes_dir``, one folder per output: ``added`` is the
+    number of copies more than before, negative for removed ones.
+    """
+    read, counts = _read_output(spark), []
+    for name in config.OUTPUT_TABLES:
+        before, after = (read(name, f"{d.rstrip('/')}/{name}") for d in (earlier_dir, later_dir))
+        found = changes.row_changes(before, after)
+        write_csv(changes.added_and_removed(found), f"{changes_dir.rstrip('/')}/{name}")
+        counts.append(changes.change_counts(found, name))
+    return quality.union_all(counts)
+
+
+def wage_panel_from_workbooks(spark: SparkSession, workbooks_dir: str) -> DataFrame:
+    """The wage panel from the yearly ``.xlsx`` workbooks as downloaded."""
+    return wages.wage_panel(read_workbooks(spark, workbooks_dir))
+
+
 def refresh_from_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFrame:
     """Make the outputs from the files as downloaded: raw CSV files and yearly ``.xlsx`` workbooks.
 

@@ -169,6 +169,30 @@ def wage_growth_by_area(wages: DataFrame, base_year: int = config.BASE_YEAR) ->
     )
 
 
+def yearly_rate(value: str, years: Column) -> Column:
+    """Compound yearly growth in percent since the base year, from the values; null where it has none."""
+    ratio = F.try_divide(F.col(value), F.col(f"base_{value}"))
+    return F.when((years > 0) & (ratio >= 0), (F.pow(ratio, 1 / years) - 1) * 100)
+
+
+def wage_growth_by_area_annualized(wages: DataFrame, base_year: int = config.BASE_YEAR) -> DataFrame:
+    """Growth of the six groups in every area since the base year, beside the compound yearly rates.
+
+    Every row meets every base-year row of its area and occupation, as in
+    ``wage_growth_by_area``.
+    """
+    joined = baseline_join(
+        area_group_rows(wages), ["AREA", "OCC_CODE"], "year", base_year, ["A_MEDIAN", "TOT_EMP"],
+        base_rows=area_group_rows(wages, [base_year]),
+    )
+    years = F.col("year") - F.lit(base_year)
+    return growth_columns(joined, GROWTH_PAIRS).select(
+        "year", "AREA", "AREA_TYPE", "OCC_CODE", "sector_label", "A_MEDIAN", "TOT_EMP", *GROWTH_METRICS,
+        yearly_rate("A_MEDIAN", years).alias("wage_annual_pct"),
+        yearly_rate("TOT_EMP", years).alias("emp_annual_pct"),
+    )
+
+
 def industry_group_rows(wages: DataFrame, years: Sequence[int] = config.WAGE_YEARS) -> DataFrame:
     """National rows of the six major groups within every industry."""
     scoped = workbook_scan(wages, years).where(group_scope(cross_industry=False) & in_groups())
