@@ -75,8 +75,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ``doc_id``, or before in the same one. Returns ``doc_id``, ``n_words``,
     ``n_removed``, ``spans`` (word positions, end exclusive) and ``kept_text``,
     the remaining words joined by single spaces. A null text has no words. Rows
-    that share a ``doc_id`` count as one document, and a document with a null
-    ``doc_id`` is compared with itself only.
+    that share a ``doc_id`` count as one document, so a passage that stands in
+    several of them may stay. A document with a null ``doc_id`` is compared with
+    itself only.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     # Both uses of the texts by document share this one shuffle.
@@ -136,7 +137,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             rows = zip(parts(batch), number_lists(batch, "new"), known, strict=True)
             for (words, _, first, shared), new, has_id in rows:
                 earlier = shared & has_id
-                earlier[new.astype(np.int64)] = False
+                earlier[new[new < len(earlier)].astype(np.int64)] = False
                 starts, ends = factors(earlier | ~first, window)
                 left = 0
                 rest: list[bytes] = []
