@@ -1,7 +1,7 @@
 """Column expressions. Each helper returns a ``Column`` built from Spark's
 built-in functions, so it stays inside whole-stage code generation."""
 
-from labortide.functions.dates import month_start, month_spine_column, parse_date_lenient, parse_date_strict
+from labortide.functions.dates import month_start, month_spine_column, parse_date_lenient
 from labortide.functions.numbers import (
     clean_numeric,
     compound_rate,
@@ -24,7 +24,6 @@ __all__ = [
     "month_start",
     "numeric_category",
     "parse_date_lenient",
-    "parse_date_strict",
     "percent_change",
     "round_half_even",
     "split_names",

@@ -1,4 +1,4 @@
-"""Date helpers: strict ISO parsing, month truncation and month calendars."""
+"""Date helpers: ISO parsing, month truncation and month calendars."""
 
 from __future__ import annotations
 
@@ -21,15 +21,6 @@ def parse_date_lenient(c: Column | str) -> Column:
     return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
-def parse_date_strict(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd`` text, failing the query on malformed input.
-
-    Used where the text was written by this library and a bad value means a
-    corrupted stage output rather than dirty source data.
-    """
-    return F.to_date(_col(c), "yyyy-MM-dd")
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the date's month, as a date."""
     return F.trunc(_col(c), "month")

@@ -9,8 +9,9 @@ import pytest
 
 from labortide import config, jobs
 from labortide.plans import postings
-from labortide.sources.csv import write_csv
+from labortide.sources.csv import read_csv, write_csv
 from labortide.sources.raw_csv import read_delivery
+from labortide.sources.schemas import OUTPUT_SCHEMAS
 from labortide.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -99,3 +100,14 @@ def test_outputs_without_workbooks(spark, data_root, scratch_dir):
 def test_a_folder_without_any_file_makes_no_output(spark, scratch_dir):
     report = jobs.refresh_from_files(spark, f"{scratch_dir}/none", f"{scratch_dir}/out").collect()
     assert len(report) == 6 and not any(r.exists for r in report)
+
+
+def test_a_malformed_date_in_an_output_is_an_error(spark, scratch_dir):
+    """The second file's date is corrupted on purpose."""
+    schema = OUTPUT_SCHEMAS["monthly_pressure"]
+    for name, day in (("good", "2024-03-01"), ("bad", "2024-13-01")):
+        with open(f"{scratch_dir}/{name}.csv", "w") as file:
+            file.write(",".join(schema.names) + f"\n{day},1,0,1,1.0\n")
+    assert read_csv(spark, f"{scratch_dir}/good.csv", schema).first().month == dt.date(2024, 3, 1)
+    with pytest.raises(Exception, match="2024-13-01|MALFORMED"):
+        read_csv(spark, f"{scratch_dir}/bad.csv", schema).collect()
