@@ -3,8 +3,10 @@
 ``tables_dir`` is a folder holding the raw study tables as Parquet
 (``wage_estimates``, ``model_catalog``, ``postings_by_sector``,
 ``postings_aggregate``, ``sector_titles``). Jobs that publish one of the six
-outputs write it as a header CSV folder below the shared checkpoint folder
-(see ``labortide.sources.storage``) and return it as read back from there.
+outputs write it as a header CSV folder and return it as read back from there.
+With ``out_dir`` they replace the output in that folder; without it each call
+writes to a folder of its own below the shared checkpoint folder (see
+``labortide.sources.storage``), which leaves earlier results readable.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ from labortide.sources.storage import exists, work_dir
 from labortide.sources.tables import read_table
 from labortide.sources.workbooks import read_workbooks
 
+REJECTS_SCHEMA = StructType([*MODEL_CATALOG.fields, StructField("reason", StringType())])
+ALL_SCHEMAS = OUTPUT_SCHEMAS | {"release_date_rejects": REJECTS_SCHEMA}
 WORKBOOKS = "wage_workbooks"  # folder of the yearly workbooks among the raw files
 
 
@@ -59,8 +63,11 @@ def publish(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -
     return read_csv(spark, path, schema)
 
 
-def _publish_output(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
-    return publish(spark, df, f"{outputs_dir(spark, tables_dir)}/{name}", OUTPUT_SCHEMAS[name])
+def _publish_output(
+    spark: SparkSession, tables_dir: str, name: str, df: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    folder = out_dir.rstrip("/") if out_dir else outputs_dir(spark, tables_dir)
+    return publish(spark, df, f"{folder}/{name}", ALL_SCHEMAS[name])
 
 
 # --- release catalog ---------------------------------------------------------------
@@ -74,10 +81,10 @@ def _release_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.release_rows(_catalog(spark, tables_dir))
 
 
-def release_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def release_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the release timeline output and return it in date order."""
     df = releases.release_timeline(_catalog(spark, tables_dir), ordered=False)
-    return _publish_output(spark, tables_dir, "release_timeline", df).orderBy("publication_date")
+    return _publish_output(spark, tables_dir, "release_timeline", df, out_dir).orderBy("publication_date")
 
 
 def release_catalog_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,13 +92,10 @@ def release_catalog_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.release_catalog_flags(_catalog(spark, tables_dir))
 
 
-REJECTS_SCHEMA = StructType(list(MODEL_CATALOG.fields) + [StructField("reason", StringType())])
-
-
-def release_date_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def release_date_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantined catalog rows beside the timeline output."""
     df = releases.release_date_rejects(_catalog(spark, tables_dir))
-    return publish(spark, df, f"{outputs_dir(spark, tables_dir)}/release_date_rejects", REJECTS_SCHEMA)
+    return _publish_output(spark, tables_dir, "release_date_rejects", df, out_dir)
 
 
 def release_timeline_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,10 +127,10 @@ def _pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pressure.gap_free_pressure(pressure.monthly_counts(_release_rows(spark, tables_dir)))
 
 
-def monthly_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_pressure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the 75-month pressure output and return it in month order."""
     df = _pressure(spark, tables_dir)
-    return _publish_output(spark, tables_dir, "monthly_pressure", df).orderBy("month")
+    return _publish_output(spark, tables_dir, "monthly_pressure", df, out_dir).orderBy("month")
 
 
 def monthly_pressure_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,14 +200,14 @@ def wage_estimates_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wages.wage_estimates_clean(_wages(spark, tables_dir))
 
 
-def wage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wage_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wage panel output and return it."""
-    return _publish_output(spark, tables_dir, "wage_panel", _panel(spark, tables_dir))
+    return _publish_output(spark, tables_dir, "wage_panel", _panel(spark, tables_dir), out_dir)
 
 
-def wage_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wage_growth(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wage growth output and return it."""
-    return _publish_output(spark, tables_dir, "wage_growth", _growth(spark, tables_dir))
+    return _publish_output(spark, tables_dir, "wage_growth", _growth(spark, tables_dir), out_dir)
 
 
 def wage_panel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,14 +310,14 @@ def _national(spark: SparkSession, tables_dir: str) -> DataFrame:
     return postings.national_postings(read_table(spark, tables_dir, "postings_aggregate"))
 
 
-def sector_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sector_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sector postings output and return it."""
-    return _publish_output(spark, tables_dir, "sector_postings", _sector(spark, tables_dir))
+    return _publish_output(spark, tables_dir, "sector_postings", _sector(spark, tables_dir), out_dir)
 
 
-def national_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def national_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the national postings output and return it."""
-    return _publish_output(spark, tables_dir, "national_postings", _national(spark, tables_dir))
+    return _publish_output(spark, tables_dir, "national_postings", _national(spark, tables_dir), out_dir)
 
 
 def postings_pivot_all_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,12 +473,6 @@ def wage_growth_by_area_annualized(spark: SparkSession, tables_dir: str) -> Data
 
 # --- quality -----------------------------------------------------------------------
 
-# Columns that decide a whole row of a raw table, so distinct rows can be
-# counted on them alone: the wage workbooks hold identical rows for equal
-# file, area, industry, ownership and occupation.
-ROW_DETERMINANTS = {"wage_estimates": ("AREA", "NAICS", "OCC_CODE", "OWN_CODE", "source_file")}
-
-
 def raw_null_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of null values in every column of every raw table."""
     return quality.union_all(
@@ -496,10 +494,7 @@ def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw table: rows, distinct rows and repeated rows, ignoring the delivery-order column."""
     return quality.union_all(
         [
-            quality.distinct_rows(
-                read_table(spark, tables_dir, t), t, ignore=[config.ORDER_COLUMN],
-                determined_by=ROW_DETERMINANTS.get(t),
-            )
+            quality.distinct_rows(read_table(spark, tables_dir, t), t, ignore=[config.ORDER_COLUMN])
             for t in config.RAW_TABLES
         ]
     )

@@ -47,8 +47,3 @@ def lookup_last_wins(df: DataFrame, key: str, value: str, order: str) -> DataFra
     """
     latest = F.max_by(F.struct(F.col(value).alias("v")), F.col(order))
     return df.groupBy(key).agg(latest.alias("_latest")).select(key, F.col("_latest.v").alias(value))
-
-
-def unpivot_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str, value: str) -> DataFrame:
-    """Wide to long over ``cols``; meant for already-aggregated, narrow frames."""
-    return df.unpivot(list(ids), list(cols), name, value)

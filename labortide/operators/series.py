@@ -1,67 +1,33 @@
-"""Regular time series: counts per period, gap-free calendars, rolling means
-and growth against a base period."""
+"""Regular time series: gap-free calendars and growth against a base period."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labortide.functions.dates import month_spine_column
 from labortide.functions.numbers import percent_change, round_half_even
 
 
-def group_flag_counts(
-    df: DataFrame, keys: Sequence[str], name: str, flag: str, total_col: str, flag_col: str
+def fill_periods(
+    df: DataFrame, keys: Sequence[str], period: str, periods: Column, counts: Sequence[str]
 ) -> DataFrame:
-    """Per key: the count of non-null ``name`` values and of rows with ``flag`` true."""
-    return df.groupBy(*keys).agg(
-        F.count(F.col(name)).alias(total_col),
-        F.count_if(F.col(flag)).alias(flag_col),
-    )
-
-
-def month_spine(spark: SparkSession, start: dt.date, end: dt.date, col: str = "month") -> DataFrame:
-    """One row per month start from ``start`` to ``end`` inclusive."""
-    return spark.range(1).select(F.explode(month_spine_column(start, end)).alias(col))
-
-
-def series_spine(series: DataFrame, start: dt.date, end: dt.date, col: str = "month") -> DataFrame:
-    """Every series key paired with every month start of the calendar.
-
-    Built with a generator on each key row rather than a join, so each task
-    expands its own keys and no pair table is shuffled.
-    """
-    return series.withColumn(col, F.explode(month_spine_column(start, end)))
+    """One row per key and period of the array ``periods``, with zero counts where ``df`` has none.
 
-
-def spine_join(spine: DataFrame, df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join from the calendar: empty periods stay, periods outside it go."""
-    return spine.join(df, list(on), "left")
-
-
-def rolling_mean(
-    df: DataFrame,
-    value: str,
-    order: str,
-    rows: int,
-    by: Sequence[str] = (),
-    out: str | None = None,
-    digits: int | None = 2,
-) -> DataFrame:
-    """Mean of ``value`` over the row and the ``rows - 1`` rows before it.
-
-    Null values are skipped; a frame of only nulls gives null. The window is
-    partitioned by ``by``, so it must only run on already-aggregated rows or
-    on series whose length is bounded by the calendar.
+    ``df`` is already aggregated: at most one row per key and period. Keys found
+    only outside ``periods`` are kept, null keys too; without ``keys`` there is
+    one series, also for an empty ``df``. Each key gathers its periods, of which
+    there are no more than ``periods`` lists, and expands the calendar in place,
+    so ``df`` is computed once and nothing is joined.
     """
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(-(rows - 1), 0)
-    mean = F.avg(F.col(value)).over(w)
-    if digits is not None:
-        mean = round_half_even(mean, digits)
-    return df.withColumn(out or f"rolling_{rows}_{value}", mean)
+    listed = F.when(F.array_contains(periods, F.col(period)), F.struct(period, F.struct(*counts)))
+    series = df.groupBy(*keys).agg(F.map_from_entries(F.collect_list(listed)).alias("_found"))
+    expanded = series.select(*keys, F.explode(periods).alias(period), "_found")
+    found = F.try_element_at("_found", F.col(period))
+    return expanded.select(
+        *keys, period, *[F.coalesce(found[c], F.lit(0)).cast("long").alias(c) for c in counts]
+    )
 
 
 def baseline_join(

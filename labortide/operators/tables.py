@@ -1,9 +1,8 @@
-"""Projections, filters, unions and small column fixes."""
+"""Headers, missing columns and conditions on trimmed text."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,23 +11,6 @@ from pyspark.sql import functions as F
 from labortide.functions.text import trim_text
 
 
-def select_required(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ordered projection; a missing column fails the query at analysis."""
-    return df.select(*[F.col(c) for c in cols])
-
-
-def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep whichever requested columns exist, in the requested order."""
-    present = set(df.columns)
-    return df.select(*[F.col(c) for c in cols if c in present])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names that are absent are skipped."""
-    present = set(df.columns)
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in present})
-
-
 def trim_headers(df: DataFrame) -> DataFrame:
     """Strip white space around column names; case is unchanged."""
     return df.toDF(*[c.strip() for c in df.columns])
@@ -42,25 +24,6 @@ def with_columns_as(df: DataFrame, cols: Sequence[str], dtype: str = "string") -
     )
 
 
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
-def filter_date_range(df: DataFrame, col: str, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
-    """Keep rows whose date lies in [lo, hi]; a missing bound is open."""
-    cond = F.col(col).isNotNull()
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(col) <= F.lit(hi))
-    return df.where(cond)
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Exact equality, no trimming."""
-    return df.where(F.col(col) == F.lit(value))
-
-
 def trimmed_equals(conditions: Mapping[str, str]) -> Column:
     """All columns equal their value after trimming (case-sensitive)."""
     return reduce(
@@ -68,26 +31,3 @@ def trimmed_equals(conditions: Mapping[str, str]) -> Column:
         [trim_text(F.col(c)) == F.lit(v) for c, v in conditions.items()],
         F.lit(True),
     )
-
-
-def filter_trimmed_equals(df: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    return df.where(trimmed_equals(conditions))
-
-
-def filter_in_list(df: DataFrame, col: str, values: Iterable[str], trim: bool = False) -> DataFrame:
-    """Keep rows whose value (optionally trimmed) is in the list."""
-    c = trim_text(F.col(col)) if trim else F.col(col)
-    return df.where(c.isin(list(values)))
-
-
-def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Union all by column name; absent columns become null; duplicates stay."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.na.fill(0, list(cols))
-
-
-def cast_columns(df: DataFrame, cols: Sequence[str], dtype: str) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast(dtype) for c in cols})

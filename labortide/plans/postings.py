@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labortide import config
@@ -107,11 +107,17 @@ def rolling_postings_index(sector: DataFrame, rows: int = config.ROLLING_ROWS) -
 
 
 def postings_cell_conflicts(postings: DataFrame) -> DataFrame:
-    """Cells delivered more than once, the values they disagree on, and which wins."""
+    """Cells delivered more than once, the values they disagree on, and which wins.
+
+    Rows are dealt by cell once, which serves the count of distinct values too.
+    """
+    cell = ["date", "market", "display_name", "variable"]
     has_value = F.col("postings_index").isNotNull()
     valued_order = F.when(has_value, F.col("row_no"))
     return (
-        postings.groupBy("date", "market", "display_name", "variable")
+        postings.select(*cell, "postings_index", "row_no")
+        .repartition(*cell)
+        .groupBy(*cell)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("postings_index").alias("distinct_values"),
@@ -168,42 +174,31 @@ def sector_postings_yoy(sector: DataFrame, tolerance_days: int = YOY_TOLERANCE_D
     ``tolerance_days`` before it. Postings dates are irregular, so an exact
     same-day match would rarely exist.
 
-    An as-of lookup without a range join: the earlier values, shifted forward
-    twelve months, are unioned with the current rows and a running
-    ``last(..., ignorenulls)`` per series carries the latest shifted value to
-    each current row. A series holds at most one row per date, so each window
-    partition is bounded by the calendar, not by the data volume.
+    An as-of lookup without a range join: every row also stands for its value
+    twelve months on, and a running ``last(..., ignorenulls)`` per series carries
+    the latest such value to each row. A series holds at most one row per date, so
+    each window partition is bounded by the calendar, not by the data volume.
     """
     key = ["market", "display_name"]
-    shifted = sector.where(F.col("new_postings_index").isNotNull()).select(
-        *key,
-        F.add_months(F.col("date"), 12).alias("_t"),
-        F.lit(False).alias("_current"),
-        F.col("date").alias("_d"),
-        F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("double").alias("new_postings_index"),
-        F.struct(
-            F.add_months(F.col("date"), 12).alias("t"),
-            F.col("date").alias("prior_date"),
-            F.col("new_postings_index").alias("prior_new_postings_index"),
-        ).alias("_prior"),
-    )
-    current = sector.select(
-        *key,
-        F.col("date").alias("_t"),
-        F.lit(True).alias("_current"),
-        F.col("date").alias("_d"),
-        "date",
-        "new_postings_index",
-        F.lit(None).cast("struct<t:date,prior_date:date,prior_new_postings_index:double>").alias("_prior"),
-    )
+    date, index = F.col("date"), F.col("new_postings_index")
+    year_on = F.add_months(date, 12)
+    prior = F.struct(year_on.alias("t"), date.alias("prior_date"), index.alias("prior_new_postings_index"))
+
+    def entry(t: Column, current: bool, prior: Column) -> Column:
+        return F.struct(
+            t.alias("_t"), F.lit(current).alias("_current"), date.alias("date"),
+            index.alias("new_postings_index"), prior.alias("_prior"),
+        )
+
+    earlier = F.when(index.isNotNull(), entry(year_on, False, prior))
+    current = entry(date, True, F.when(F.lit(False), prior))
     w = (
         Window.partitionBy(*key)
-        .orderBy("_t", "_current", "_d")
+        .orderBy("_t", "_current", "date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = (
-        shifted.unionByName(current)
+        sector.select(*key, F.inline(F.array_compact(F.array(current, earlier))))
         .withColumn("_last", F.last("_prior", ignorenulls=True).over(w))
         .where(F.col("_current"))
     )

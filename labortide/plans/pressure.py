@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from labortide import config
 from labortide.functions import month_spine_column, month_start, round_half_even, weighted_score
 from labortide.operators.ranking import top_k, top_k_per_group
+from labortide.operators.series import fill_periods
 from labortide.plans.releases import explode_names
 
 PRESSURE_COLUMNS = (
@@ -41,31 +42,13 @@ def gap_free_pressure(
     """Complete every series to the calendar, score it and add the rolling mean.
 
     Every key found in ``counts`` (months outside the calendar included) gets
-    one row per calendar month. Instead of joining a key-by-month spine, the
-    spine rows (zeros) are unioned with the counts and summed, which costs one
-    shuffle of already-aggregated rows and keeps null keys as their own
-    series. Months outside the calendar are dropped before the union, so they
-    feed neither a count nor a mean. The window then runs per key over at most
-    one row per calendar month.
+    one row per calendar month; months outside the calendar feed neither a
+    count nor a mean. The window runs per key over one row per calendar month,
+    in the partitioning that completing the series has left.
     """
     keys = list(keys)
-    spark = counts.sparkSession
-    if keys:
-        series = counts.select(*keys).distinct()
-    else:
-        series = spark.range(1).select()
-    spine = series.select(
-        *keys,
-        F.explode(month_spine_column(start, end)).alias("month"),
-        F.lit(0).cast("long").alias("total_releases"),
-        F.lit(0).cast("long").alias("milestone_releases"),
-    )
-    in_calendar = counts.where(F.col("month").between(F.lit(start), F.lit(end))).select(
-        *keys, "month", "total_releases", "milestone_releases"
-    )
-    filled = spine.unionByName(in_calendar).groupBy(*keys, "month").agg(
-        F.sum("total_releases").cast("long").alias("total_releases"),
-        F.sum("milestone_releases").cast("long").alias("milestone_releases"),
+    filled = fill_periods(
+        counts, keys, "month", month_spine_column(start, end), ["total_releases", "milestone_releases"]
     )
     scored = filled.withColumn(
         "weighted_pressure",

@@ -104,19 +104,16 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def distinct_rows(
-    df: DataFrame, table_name: str, ignore: Sequence[str] = (), determined_by: Sequence[str] | None = None
-) -> DataFrame:
+def distinct_rows(df: DataFrame, table_name: str, ignore: Sequence[str] = ()) -> DataFrame:
     """Rows, distinct rows (nulls equal) and repeats of a table.
 
-    Each distinct row becomes one group of a hash aggregate that every task
-    pre-reduces, so repeats are folded before the shuffle. When the table is
-    known to hold identical rows for equal values of ``determined_by``,
-    grouping on those columns alone gives the same count while shuffling
-    far fewer bytes.
+    Rows are told apart by 128 bits of hashes over all their columns, which every
+    task folds before the shuffle, so wide rows cost no more there than narrow ones.
     """
-    cols = list(determined_by) if determined_by else [c for c in df.columns if c not in set(ignore)]
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    cols = [F.col(f"`{c}`") for c in df.columns if c not in set(ignore)]
+    nulls = F.array(*[c.isNull() for c in cols])  # hashes skip null values
+    hashes = [F.xxhash64(F.lit(seed), nulls, *cols).alias(f"_h{seed}") for seed in (0, 1)]
+    groups = df.groupBy(*hashes).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

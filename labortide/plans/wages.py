@@ -19,7 +19,7 @@ from labortide.functions import (
     trim_text,
 )
 from labortide.operators.ranking import argmax_per_group
-from labortide.operators.series import baseline_join, growth_columns
+from labortide.operators.series import baseline_join, fill_periods, growth_columns
 from labortide.operators.tables import trim_headers, trimmed_equals, with_columns_as
 from labortide.sources.schemas import WAGE_COLUMNS
 
@@ -59,11 +59,6 @@ def workbook_scan(
     return df.select(workbook_year().alias("year"), *WAGE_COLUMNS)
 
 
-def clean_measures(df: DataFrame, measures: Sequence[str] = config.WAGE_MEASURES) -> DataFrame:
-    """Turn each measure into a double; sentinels and junk become null."""
-    return df.withColumns({m: clean_numeric(F.col(m)) for m in measures})
-
-
 def wage_estimates_clean(wages: DataFrame, years: Sequence[int] = config.WAGE_YEARS) -> DataFrame:
     """Typed wage rows of every area, industry and occupation of the years."""
     scanned = workbook_scan(wages, years)
@@ -341,10 +336,9 @@ def occupation_counts(wages: DataFrame, years: Sequence[int] = (2019, *config.WA
     """Rows and exact distinct occupation codes per year and area type.
 
     Every (year, area type) pair is listed, with zeros where the pair has no
-    rows. The pairs are generated by expanding each distinct area type with
-    the year list, not by a join. Distinct codes are counted by first
-    reducing to (year, area type, code), which every task pre-aggregates, so
-    a dominant area type does not land whole on one task.
+    rows. Distinct codes are counted by first reducing to (year, area type,
+    code), which every task pre-aggregates, so a dominant area type does not
+    land whole on one task.
     """
     rows = wages.select(
         workbook_year().alias("year"),
@@ -356,15 +350,9 @@ def occupation_counts(wages: DataFrame, years: Sequence[int] = (2019, *config.WA
         F.sum("n").cast("long").alias("row_count"),
         F.count("OCC_CODE").alias("distinct_occupations"),
     )
-    pairs = (
-        rows.select("AREA_TYPE").distinct()
-        .select(F.explode(F.array(*[F.lit(int(y)).cast("long") for y in years])).alias("year"), "AREA_TYPE")
-    )
-    return pairs.join(counts, ["year", "AREA_TYPE"], "left").select(
-        "year", "AREA_TYPE",
-        F.coalesce(F.col("row_count"), F.lit(0).cast("long")).alias("row_count"),
-        F.coalesce(F.col("distinct_occupations"), F.lit(0).cast("long")).alias("distinct_occupations"),
-    )
+    listed = F.array(*[F.lit(int(y)).cast("long") for y in years])
+    filled = fill_periods(counts, ["AREA_TYPE"], "year", listed, ["row_count", "distinct_occupations"])
+    return filled.select("year", "AREA_TYPE", "row_count", "distinct_occupations")
 
 
 def approx_occupation_counts(wages: DataFrame, rsd: float = 0.01) -> DataFrame:

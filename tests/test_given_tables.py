@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labortide import jobs, streaming
 from labortide.sources.schemas import RAW_SCHEMAS
+from labortide.sources.storage import listed
 from labortide.sources.tables import table_path
 
 
@@ -39,6 +40,17 @@ def test_report_follows_a_changed_table_and_earlier_results_stay(spark, tables):
     assert timeline.count() == count  # its files are not replaced
 
 
+def test_a_named_output_folder_is_replaced_as_a_whole(spark, tables, scratch_dir):
+    out = f"{scratch_dir}/out"
+    assert jobs.release_timeline(spark, tables, out).count() > 0
+    jobs.release_date_rejects(spark, tables, out)
+    catalog = spark.read.parquet(table_path(tables, "model_catalog")).limit(3)
+    replace(catalog.withColumn("publication_date", F.lit("no date")), tables, "model_catalog")
+    timeline, rejects = (job(spark, tables, out) for job in (jobs.release_timeline, jobs.release_date_rejects))
+    assert timeline.count() == 0 and rejects.count() == 3
+    assert sorted(listed(spark, out)) == ["release_date_rejects", "release_timeline"]
+
+
 def test_unfinished_and_absent_outputs_are_missing(spark, scratch_dir):
     spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).csv(f"{scratch_dir}/wage_panel")
     report = jobs.report_on(spark, scratch_dir)

@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 
 from labortide.operators.lookup import lookup_with_fallback
 from labortide.operators.ranking import argmax_per_group, top_k, top_k_per_group
-from labortide.operators.reshape import lookup_last_wins, pivot_first, unpivot_columns
-from labortide.operators.series import (
-    baseline_join,
-    growth_columns,
-    month_spine,
-    rolling_mean,
-    series_spine,
-    spine_join,
-)
-from labortide.operators.tables import filter_date_range, trim_headers, union_by_name, with_columns_as
+from labortide.operators.reshape import lookup_last_wins, pivot_first
+from labortide.operators.series import baseline_join, fill_periods, growth_columns
+from labortide.operators.tables import trim_headers, with_columns_as
 from tests.compare import assert_same_rows
 
 
@@ -131,26 +124,16 @@ def test_argmax_per_group_matches_brute_force(spark):
     assert_same_rows(got, expected)
 
 
-def test_rolling_mean_skips_nulls(spark):
-    df = spark.createDataFrame([(1, 3.0), (2, None), (3, 6.0), (4, None), (5, None), (6, None)], "t int, v double")
-    out = rolling_mean(df, "v", "t", 3, out="r").orderBy("t")
-    assert [r["r"] for r in out.collect()] == [3.0, 3.0, 4.5, 6.0, 6.0, None]
-
-
-def test_month_spine_and_series_spine(spark):
-    spine = month_spine(spark, dt.date(2023, 11, 1), dt.date(2024, 2, 1))
-    assert [r[0] for r in spine.orderBy("month").collect()] == [
-        dt.date(2023, 11, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1)
-    ]
-    keys = spark.createDataFrame([("a",), ("b",)], "k string")
-    assert series_spine(keys, dt.date(2023, 11, 1), dt.date(2024, 2, 1)).count() == 8
-
-
-def test_spine_join_keeps_empty_months_and_drops_outside(spark):
-    spine = month_spine(spark, dt.date(2024, 1, 1), dt.date(2024, 3, 1))
-    counts = spark.createDataFrame([(dt.date(2024, 2, 1), 4), (dt.date(2025, 1, 1), 9)], "month date, n int")
-    out = spine_join(spine, counts, ["month"])
-    assert_same_rows(out.collect(), [(dt.date(2024, 1, 1), None), (dt.date(2024, 2, 1), 4), (dt.date(2024, 3, 1), None)])
+def test_fill_periods_completes_every_series(spark):
+    jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    rows = [("a", feb, 4), ("b", dt.date(2025, 1, 1), 9), ("c", None, 1), (None, jan, 2)]
+    counts = spark.createDataFrame(rows, "k string, month date, n int")
+    months = F.array(*map(F.lit, (jan, feb, mar)))
+    found = fill_periods(counts, ["k"], "month", months, ["n"])
+    held = {(k, m): n for k, m, n in rows}
+    assert_same_rows(found.collect(), [(k, m, held.get((k, m), 0)) for k, _, _ in rows for m in (jan, feb, mar)])
+    whole = fill_periods(counts.where("false"), [], "month", months, ["n"])
+    assert_same_rows(whole.collect(), [(jan, 0), (feb, 0), (mar, 0)])
 
 
 def test_baseline_join_missing_and_repeated_base(spark):
@@ -166,23 +149,7 @@ def test_baseline_join_missing_and_repeated_base(spark):
     assert_same_rows(out.collect(), expected)
 
 
-def test_union_by_name_keeps_duplicates_and_fills_missing(spark):
-    a = spark.createDataFrame([(1, "x"), (1, "x")], "n int, s string")
-    b = spark.createDataFrame([(2,)], "n int")
-    assert_same_rows(union_by_name([a, b]).collect(), [(1, "x"), (1, "x"), (2, None)])
-
-
-def test_filter_date_range_is_closed(spark):
-    df = spark.createDataFrame(
-        [(dt.date(2020, 1, 1),), (dt.date(2019, 12, 31),), (dt.date(2026, 5, 1),), (dt.date(2026, 5, 2),), (None,)], "d date"
-    )
-    out = filter_date_range(df, "d", dt.date(2020, 1, 1), dt.date(2026, 5, 1))
-    assert_same_rows(out.collect(), [(dt.date(2020, 1, 1),), (dt.date(2026, 5, 1),)])
-
-
 def test_header_and_column_helpers(spark):
     df = spark.createDataFrame([(1, 2)], "` a ` int, `b\t` int")
     assert trim_headers(df).columns == ["a", "b"]
     assert with_columns_as(trim_headers(df), ["b", "z"]).columns == ["b", "z"]
-    long = unpivot_columns(trim_headers(df), [], ["a", "b"], "name", "value")
-    assert_same_rows(long.collect(), [("a", 1), ("b", 2)])
