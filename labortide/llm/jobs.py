@@ -26,6 +26,7 @@ from labortide.llm import (
     token_counts,
     word_ids,
 )
+from labortide.sources.storage import work_dir
 from labortide.sources.tables import table_path
 
 TOKEN_LIMIT = 512
@@ -67,8 +68,13 @@ def document_tokens(spark: SparkSession, tables_dir: str, file: str | None = Non
 
 
 def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in every text, counted by kind, with their places."""
-    found = secret_scan.scan_documents(table(spark, tables_dir, "documents"))
+    """Credentials in every text, counted by kind, with their places.
+
+    The ledger lies below the shared checkpoint folder and serves later runs over any tables.
+    """
+    docs = table(spark, tables_dir, "documents")
+    ledger = secret_scan.update_ledger(spark, docs, work_dir(spark, "secret_ledger"))
+    found = secret_scan.document_findings(docs, ledger)
     base = [r.name for r in secret_scan.BASE_RULES]
 
     def count(kind: str) -> Column:
@@ -132,6 +138,7 @@ def quality_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_repeat_words",
         "base_failed",
         "kept",
+        "failed",
         "host_rate",
     )
 

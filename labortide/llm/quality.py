@@ -1,9 +1,11 @@
 """Quality rules for documents, with verdicts on the hosts they come from.
 
-Document rules look at one text. The share of failing documents per host says
+Document rules look at one text: its length, words that repeat, symbols, the
+length of its words and lines that repeat. The share of failing documents per host says
 more about its next document than one text does, but small hosts have noisy
 shares; each host's rate is therefore drawn towards the corpus by a beta prior
-fitted to all hosts, and a host whose rate stays high is rejected whole.
+fitted to all hosts. Documents of a host that fails clearly more often than the
+corpus are judged more strictly, and a host that nearly always fails is rejected whole.
 """
 
 from __future__ import annotations
@@ -16,7 +18,11 @@ from labortide.sources.storage import shared_dir
 
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in three-word runs that occur twice or more
+MOST_SYMBOLS = 100  # symbols per 100 words; tables and code stay well below
+LEAST_WORD_CHARS = 150  # characters in 100 words; scattered single letters have fewer
+MOST_DUP_LINES = 50  # percent of lines that equal an earlier one
 HOST_LIMIT = 0.9  # estimated failure rate above which a host is rejected
+STRICT_FACTOR = 2  # times the corpus rate from which a host counts as worse; its limits are as many times lower
 SYMBOLS = "#*$%&|<>"
 POSITION_BITS = 28  # a text has fewer words than this can count
 
@@ -73,8 +79,10 @@ def document_figures(docs: DataFrame) -> DataFrame:
     """The figures that document rules look at, per row of ``docs``.
 
     ``doc_id``, ``source``, ``n_words``, ``word_chars`` (characters in words),
-    ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
-    line), ``n_repeat_words`` and ``base_failed``. A null text has no words.
+    ``n_symbols``, ``n_lines`` (those with a word), ``n_dup_lines`` (those of them
+    that equal an earlier line), ``n_repeat_words``, ``base_failed`` (too short or
+    too many repeated words), ``failed`` (by any rule) and ``strict_failed`` (by
+    the limits for documents of worse hosts). A null text has no words.
     """
     text = F.coalesce("text", F.lit(""))
     spaced = docs.select("doc_id", "source", text.alias("text"), plain_spaces(text).alias("spaced"))
@@ -85,7 +93,10 @@ def document_figures(docs: DataFrame) -> DataFrame:
         F.array_remove(F.split("spaced", " "), "").alias("words"),
         F.length(F.replace("spaced", F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        given(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        given(
+            lines,
+            lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup")),
+        ).alias("lines"),
     )
     rows = rows.select(
         "doc_id",
@@ -93,23 +104,39 @@ def document_figures(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
-        "n_dup_lines",
+        F.coalesce("lines.n", F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("lines.n_dup", F.lit(0)).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
     )
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return rows.withColumn("base_failed", failed)
+
+    def over(part: str, limit: int, whole: str, factor: int = 1) -> Column:
+        """Whether ``part`` exceeds ``limit`` percent of ``whole``, or that limit divided by ``factor``."""
+        return 100 * factor * F.col(part) > limit * F.col(whole)
+
+    def cluttered(factor: int = 1) -> Column:
+        lines = over("n_dup_lines", MOST_DUP_LINES, "n_lines", factor)
+        return lines | over("n_symbols", MOST_SYMBOLS, "n_words", factor)
+
+    base = (F.col("n_words") < LEAST_WORDS) | over("n_repeat_words", MOST_REPEATED, "n_words")
+    scattered = 100 * F.col("word_chars") < LEAST_WORD_CHARS * F.col("n_words")
+    failed = F.col("base_failed") | scattered | cluttered()
+    repeats = over("n_repeat_words", MOST_REPEATED, "n_words", STRICT_FACTOR)
+    strict = F.col("failed") | cluttered(STRICT_FACTOR) | repeats
+    return rows.withColumn("base_failed", base).withColumn("failed", failed).withColumn("strict_failed", strict)
 
 
 def host_rates(figures: DataFrame) -> DataFrame:
     """Documents, failures and estimated failure rate of every host (``source``).
 
+    ``usual_rate`` is the share of the whole corpus that fails.
+
     The prior's mean is the corpus rate and its weight comes from the spread of
     the host rates beyond what their sizes explain (method of moments): hosts
     that all fail alike pull strongly towards the corpus, hosts that differ keep
     their own rates. A null source is a host of its own.
     """
     hosts = figures.groupBy("source").agg(
-        F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed")
+        F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
     totals = hosts.agg(
@@ -129,19 +156,24 @@ def host_rates(figures: DataFrame) -> DataFrame:
     weight = F.when(between > 0, F.greatest(noise / between - 1, F.lit(1.0))).otherwise(F.col("all_docs"))
     prior = totals.select(mean.alias("mean"), weight.cast("double").alias("weight"))
     estimate = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))
-    return hosts.crossJoin(F.broadcast(prior)).select("source", "n_docs", "n_failed", estimate.alias("host_rate"))
+    return hosts.crossJoin(F.broadcast(prior)).select(
+        "source", "n_docs", "n_failed", estimate.alias("host_rate"), F.col("mean").alias("usual_rate")
+    )
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Figures of every document, its host's estimated failure rate and ``kept``.
 
-    A document is kept if it passes its own rules and its host's rate is at most
-    ``HOST_LIMIT``. One row per row of ``docs``, repeated keys included; an
+    A document is kept if it passes its own rules, the strict ones if its host's
+    rate is over ``STRICT_FACTOR`` times that of the corpus, and if its host's rate
+    is at most ``HOST_LIMIT``. One row per row of ``docs``, repeated keys included; an
     empty table gives an empty result. The figures are checkpointed, so texts
     are read once although hosts need all of them first.
     """
     shared_dir(docs.sparkSession)
     figures = document_figures(docs).checkpoint()
-    rates = host_rates(figures).select(F.col("source").alias("host"), "host_rate")
+    rates = host_rates(figures).select(F.col("source").alias("host"), "host_rate", "usual_rate")
     judged = figures.join(rates, F.col("source").eqNullSafe(F.col("host")), "left").drop("host")
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= HOST_LIMIT))
+    worse = F.col("host_rate") > STRICT_FACTOR * F.col("usual_rate")
+    failed = F.when(worse, F.col("strict_failed")).otherwise(F.col("failed"))
+    return judged.withColumn("kept", ~failed & (F.col("host_rate") <= HOST_LIMIT))

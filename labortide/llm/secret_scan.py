@@ -9,18 +9,24 @@ every document that carries the blob.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labortide.sources.storage import exists
+
 LEDGER_SCHEMA = "blob string, rule string, version int, spans array<struct<start:int,end:int>>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret's pattern; a match counts if its group has ``least`` characters."""
+    """A secret's pattern; a match counts if its group has ``least`` characters.
+
+    A changed rule needs a new version, or texts scanned before keep the old findings.
+    """
 
     name: str
     version: int
@@ -64,8 +70,8 @@ def blobs_of(docs: DataFrame) -> DataFrame:
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules=RULES) -> DataFrame:
     """Ledger rows for the blob and rule-version pairs that ``ledger`` lacks.
 
-    Copies of a text are scanned once. Blobs whose every rule version is in the
-    ledger are left out before their text moves anywhere.
+    Copies of a text are scanned once, and blobs whose every rule version is in
+    the ledger not at all.
     """
     blobs = blobs_of(docs)
     if ledger is None:
@@ -95,15 +101,21 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules=RULES) -
     return distinct.select("blob", F.explode(scan("text", "seen")).alias("found")).select("blob", "found.*")
 
 
+def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The rows of all finished scans in ``ledger_dir``."""
+    return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True).parquet(ledger_dir)
+
+
 def update_ledger(spark: SparkSession, docs: DataFrame, ledger_dir: str, rules=RULES) -> DataFrame:
-    """Append what ``docs`` adds to the ledger stored in ``ledger_dir``; return the ledger.
+    """Add what ``docs`` holds of unseen texts to the ledger in ``ledger_dir``; return the ledger.
 
-    A run stopped half way leaves no rows, and the next run scans them again.
+    Every run writes a folder of its own, so runs at the same time don't disturb
+    each other; texts that both scan are then listed twice, with equal findings.
+    What a stopped run hasn't written is scanned by the next one.
     """
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_dir)
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
-    scan_unseen(docs, ledger, rules).write.mode("append").parquet(ledger_dir)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+    ledger = read_ledger(spark, ledger_dir) if exists(spark, ledger_dir) else None
+    scan_unseen(docs, ledger, rules).write.parquet(f"{ledger_dir}/{uuid.uuid4().hex}")
+    return read_ledger(spark, ledger_dir)
 
 
 def document_findings(docs: DataFrame, ledger: DataFrame, rules=RULES) -> DataFrame:
@@ -111,7 +123,8 @@ def document_findings(docs: DataFrame, ledger: DataFrame, rules=RULES) -> DataFr
     an array of (start, order, kind, end) in text order, ties in rule order.
 
     The order of ``rules`` is the order of kinds. Documents without findings
-    have an empty array; repeated rows each get their own.
+    have an empty array; repeated rows each get their own. Ledger rows that say
+    the same twice count once.
     """
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (f"{r.name}:{r.version}", i)])
     place = order[F.concat_ws(":", "rule", "version")]
@@ -121,7 +134,7 @@ def document_findings(docs: DataFrame, ledger: DataFrame, rules=RULES) -> DataFr
         .agg(
             F.sort_array(
                 F.flatten(
-                    F.collect_list(
+                    F.collect_set(
                         F.transform(
                             "spans",
                             lambda s: F.struct(
@@ -135,10 +148,3 @@ def document_findings(docs: DataFrame, ledger: DataFrame, rules=RULES) -> DataFr
     )
     joined = blobs_of(docs).select("doc_id", "blob").join(by_blob, "blob", "left")
     return joined.select("doc_id", F.coalesce("found", F.array()).alias("found"))
-
-
-def scan_documents(docs: DataFrame, rules=RULES) -> DataFrame:
-    """Findings of all documents, starting from an empty ledger."""
-    return document_findings(docs, scan_unseen(docs, None, rules), rules)
-
-
