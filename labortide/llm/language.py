@@ -19,10 +19,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labortide.llm.words import column, small_batches
+from labortide.operators.ranking import top_k_per_group
 
 SLOTS = 1 << 13  # n-gram hashes
 PIECE_CHARS = 20_000  # of a text scored at once, at most
@@ -109,9 +110,16 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     no rows at all.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.select("doc_id", "lang", F.row_number().over(order).alias("place"))
-    chosen = ranked.where(F.col("place") <= SAMPLE_ROWS).orderBy("place", "lang").limit(SAMPLE_ROWS)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+
+    def first_rows(rows: DataFrame, by: list[str]) -> DataFrame:
+        """The first ``SAMPLE_ROWS`` rows of every group, with their ``place``."""
+        return top_k_per_group(rows, by, order, SAMPLE_ROWS, "place")
+
+    # A common language is cut down part by part, so no task sorts all of it.
+    parts = first_rows(rows.select("doc_id", "lang", F.spark_partition_id().alias("part")), ["lang", "part"])
+    ranked = first_rows(parts.drop("part", "place"), ["lang"]).withColumn("place", F.col("place").cast("int"))
+    chosen = ranked.orderBy("place", "lang").limit(SAMPLE_ROWS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 200):

@@ -73,17 +73,15 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules=RULES) -
     Copies of a text are scanned once, and blobs whose every rule version is in
     the ledger not at all.
     """
-    blobs = blobs_of(docs)
+    # Copies are folded in every task, before they meet.
+    distinct = blobs_of(docs).groupBy("blob").agg(F.first("text").alias("text"))
     if ledger is None:
-        blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
+        distinct = distinct.withColumn("seen", F.lit(None).cast("array<string>"))
     else:
         current = [f"{r.name}:{r.version}" for r in rules]
         pair = F.concat_ws(":", "rule", "version")
         seen = ledger.where(pair.isin(current)).groupBy("blob").agg(F.collect_set(pair).alias("seen"))
-        blobs = blobs.join(seen, "blob", "left").where(
-            F.coalesce(F.size("seen"), F.lit(0)) < len(current)
-        )
-    distinct = blobs.groupBy("blob").agg(F.first("text").alias("text"), F.first("seen").alias("seen"))
+        distinct = distinct.join(seen, "blob", "left").where(F.coalesce(F.size("seen"), F.lit(0)) < len(current))
 
     @F.pandas_udf("array<struct<rule:string,version:int,spans:array<struct<start:int,end:int>>>>")
     def scan(texts: pd.Series, seen: pd.Series) -> pd.Series:
