@@ -138,6 +138,19 @@ def test_long_lines_may_differ_by_more_edits(spark):
     assert found == {i: (int(i % 3 == 1),) for i in range(len(texts))}
 
 
+def test_near_equal_lines_without_spaces_are_found(spark):
+    rng = random.Random(8)
+    texts = []
+    for size in [50, 100, 400, 2000] * 5:
+        line = "".join(rng.choices("bcdfghklm", k=size))  # made-up text without words
+        edited = list(line)
+        for at in range(5, size - size // 20, 25):
+            edited[at] = "X"
+        texts += [line, "".join(edited[:size])]
+    found = result(repeated_lines.remove_repeated_lines(table(spark, texts)), "n_removed")
+    assert found == {i: (i % 2,) for i in range(len(texts))}
+
+
 def test_short_lines_go_if_they_repeat_and_hold_a_word(spark):
     texts = ["Read more.\n}\n\nfirst", "Read more.\n}\n\nsecond", "Read more!"]
     found = result(repeated_lines.remove_repeated_lines(table(spark, texts)), "n_removed", "kept_text")
