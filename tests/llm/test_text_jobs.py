@@ -151,6 +151,13 @@ def test_near_equal_lines_without_spaces_are_found(spark):
     assert found == {i: (i % 2,) for i in range(len(texts))}
 
 
+def test_lines_of_repeated_rows_stay(spark):
+    line = "".join(random.Random(3).choices("abcdefgh ", k=200))
+    rows = [(0, line), (0, line), (1, line[:150] + "X" * 50), (1, line[:150] + "X" * 50)]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.n_removed) for r in found.collect()} == {(0, 0), (1, 0)}
+
+
 def test_short_lines_go_if_they_repeat_and_hold_a_word(spark):
     texts = ["Read more.\n}\n\nfirst", "Read more.\n}\n\nsecond", "Read more!"]
     found = result(repeated_lines.remove_repeated_lines(table(spark, texts)), "n_removed", "kept_text")
