@@ -18,12 +18,20 @@ FOLD_EVERY = 20  # batches of changes that readers of the sector table may have
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``path`` as a stream, oldest file first."""
+    """Parquet files arriving in ``path`` as a stream, oldest file first.
+
+    A batch takes up to ``files_per_batch`` files or about
+    ``bytes_per_batch``. Every batch has costs of its own, so a size keeps
+    those in proportion to the data however many files it comes in.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

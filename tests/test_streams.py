@@ -73,3 +73,13 @@ def test_pressure_takes_late_releases(spark, scratch_dir):
         catalog = spark.createDataFrame([r for part in rows[:number] for r in part], MODEL_CATALOG)
         expected = pressure.monthly_pressure(releases.release_rows(catalog))
         assert_same_rows(streaming.read_monthly_pressure(spark, out).collect(), expected.collect())
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    source, sizes = f"{scratch_dir}/in", []
+    for number in range(1, 6):
+        arrive(spark, source, number, [(number, "2022-03-04", "US", "a", "new postings", 1.0)], POSTINGS_BY_SECTOR)
+    stream = streaming.read_stream(spark, source, POSTINGS_BY_SECTOR, bytes_per_batch=1024**2)
+    writer = stream.writeStream.option("checkpointLocation", f"{scratch_dir}/progress").trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert sizes == [5]
