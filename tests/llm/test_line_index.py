@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from labortide.llm import edit_distance, line_index
 
 
@@ -41,3 +43,23 @@ def test_runs_take_eight_bytes_each():
     lines = ["".join(random.Random(3).choices("abcdefgh ", k=500))]
     runs, buckets = line_index.packed_runs(lines, 25)
     assert runs.nbytes == 8 * len(buckets) and len(buckets) > 20
+
+
+def test_lines_with_spread_edits_meet_in_a_probe_and_copies_in_few_other_runs():
+    rng = random.Random(4)
+    for size in (20, 49, 50, 130, 361, 900):
+        line = "".join(rng.choices("abcdefghijkl ", k=size))
+        edits = max(1, size // 25)
+        edited = list(line)
+        for i in range(1, edits + 1):
+            edited[i * size // (edits + 1)] = "X"
+        runs, buckets = line_index.packed_runs([line, "".join(edited)], 25)
+        first = np.flatnonzero(np.diff(buckets, prepend=-1))
+        blocks = np.split(runs, first[1:])
+        assert any(len(line_index.meeting(block, 25)) for block in blocks)
+        columns = line_index.thinned(runs, first)
+        packed = {name: [x.tobytes() for x in np.split(values, first[1:])] for name, values in columns.items()}
+        assert (line_index.restored(packed) == runs).all()
+    runs, buckets = line_index.packed_runs([line, line], 25)
+    met = sum(len(line_index.meeting(runs[buckets == b], 25)) for b in np.unique(buckets))
+    assert 0 < met < 0.75 * len(runs)

@@ -358,3 +358,12 @@ def test_very_long_texts_keep_their_language(spark):
     found = result(language.identify(spark.createDataFrame(long, "doc_id long, text string"), model), "lang_pred", "score")
     assert [found[i][0] for i in range(3)] == ["aa", "bb", "bb"]
     assert all(score > 0.8 for _, score in found.values())
+
+
+def test_lines_come_with_other_values_of_their_own_rows(spark):
+    rows = [(1, "a b\nc", "x"), (1, "a b\nc", "y"), (1, "d", "z"), (None, "c", "v"), (None, None, "w"), (2, "c\ne", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = repeated_lines.remove_repeated_lines(docs, others=F.struct("source"))
+    got = sorted((r.others.source or "", r.doc_id, r.kept_text) for r in found.collect())
+    assert [x[0] for x in got] == ["", "v", "w", "x", "y", "z"]
+    assert got[0] == ("", 2, "e") and got[1][2] == "c" and got[2][2] is None and got[3][1:] == got[4][1:]
