@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from labortide.llm import edit_distance, line_index
 
@@ -63,3 +64,21 @@ def test_lines_with_spread_edits_meet_in_a_probe_and_copies_in_few_other_runs():
     runs, buckets = line_index.packed_runs([line, line], 25)
     met = sum(len(line_index.meeting(runs[buckets == b], 25)) for b in np.unique(buckets))
     assert 0 < met < 0.75 * len(runs)
+
+
+def test_lines_that_share_many_runs_are_paired_about_once(spark):
+    rng = random.Random(5)
+    line = "".join(rng.choices("abcdefghijklmnop ", k=600))
+    lines = []
+    for _ in range(40):
+        edited = list(line)
+        for at in rng.sample(range(600), 8):
+            edited[at] = "X"
+        lines.append("".join(edited))
+    table = spark.createDataFrame([(i, 0, x) for i, x in enumerate(lines)], "doc_id long, line_no int, line string")
+    runs = line_index.shared_runs(table, 25).select("key", F.col("line.doc_id").alias("at"), F.col("line.least").alias("least"))
+    met = runs.alias("a").join(runs.alias("b"), "key").where("a.at < b.at")
+    every = {(r[0], r[1]) for r in met.select("a.at", "b.at").collect()}
+    chosen = met.where(line_index.first_shared(F.col("key"), F.col("a.least"), F.col("b.least"))).select("a.at", "b.at").collect()
+    assert {(r[0], r[1]) for r in chosen} == every
+    assert len(every) == 780 and met.count() > 5 * len(every) > 2.5 * len(chosen)
